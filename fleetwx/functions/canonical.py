@@ -15,10 +15,17 @@ from __future__ import annotations
 
 import hashlib
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# Ship this module's code with the UDF, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _reject_constant(name: str) -> float:
@@ -44,7 +51,7 @@ def digest(body: str | None) -> str | None:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _digest_batch(bodies: pd.Series) -> pd.Series:
     return bodies.map(digest, na_action="ignore")
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwx import session
 from fleetwx.operators import join as joins
-from fleetwx.operators import marts, quality, staging
-from fleetwx.schemas import SIGNAL_SCHEMA
+from fleetwx.operators import ingest, marts, quality, staging
+from fleetwx.plans import pipeline
+from fleetwx.schemas import SIGNAL_SCHEMA, WEATHER_STORE
+from fleetwx.sources import fleet_json, landing
 from fleetwx.sources.tables import read_input
-from fleetwx.sources.warehouse import Warehouse
+from fleetwx.sources.warehouse import RAW_TABLES, Warehouse
 
 
 def _prepare(spark: SparkSession) -> SparkSession:
@@ -209,3 +211,162 @@ def quality_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest result and failure streak of every check in the audit log."""
     _prepare(spark)
     return quality.quality_status_latest(read_input(spark, data_dir, "quality_results"))
+
+
+# -- landing and loads ---------------------------------------------------------
+def _bases(data_dir: str) -> dict[str, str]:
+    from fleetwx.sources.tables import input_path
+
+    return {
+        "weather_api_responses": input_path(data_dir, "weather_responses"),
+        "ev_fleet_records": input_path(data_dir, "fleet_vehicles"),
+        "data_quality_results": input_path(data_dir, "quality_results"),
+    }
+
+
+def store_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    """A warehouse in a new run folder whose raw and audit tables start from the given tables."""
+    return Warehouse(spark, session.run_folder(spark, purpose), bases=_bases(data_dir))
+
+
+def clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trimmed query texts a fetch run sends."""
+    _prepare(spark)
+    return landing.clean_locations(read_input(spark, data_dir, "locations"))
+
+
+def location_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored payloads and newest fetch per configured location query."""
+    _prepare(spark)
+    return landing.location_fetch_status(read_input(spark, data_dir, "locations"), _weather(spark, data_dir))
+
+
+def reject_error_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses split into parsed bodies and API error envelopes."""
+    _prepare(spark)
+    return landing.reject_error_payloads(read_input(spark, data_dir, "weather_fetches"))
+
+
+def rejected_payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error envelopes per location query and error type."""
+    _prepare(spark)
+    return landing.rejected_payload_summary(read_input(spark, data_dir, "weather_fetches"))
+
+
+def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical-content digest of every stored payload."""
+    _prepare(spark)
+    return ingest.with_payload_hash(_weather(spark, data_dir)).select("id", "payload_hash")
+
+
+def append_new_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed bodies new to the store, with fresh ids (nothing is written)."""
+    _prepare(spark)
+    return ingest.append_new_payloads(read_input(spark, data_dir, "weather_fetches"), _weather(spark, data_dir))
+
+
+def duplicate_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads delivered more than once across the store and the landing."""
+    _prepare(spark)
+    return ingest.duplicate_payload_report(read_input(spark, data_dir, "weather_fetches"), _weather(spark, data_dir))
+
+
+def ingest_weather_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed batch into the raw store; returns the store after the run.
+
+    Rejected envelopes fail the load after its new rows are committed; the
+    store is returned either way.
+    """
+    _prepare(spark)
+    wh = store_warehouse(spark, data_dir, "ingest_weather_batch")
+    try:
+        pipeline.ingest_weather_batch(wh, read_input(spark, data_dir, "weather_fetches"))
+    except pipeline.RejectedEnvelopes:
+        pass
+    return ingest.with_payload_hash(wh.read("raw", "weather_api_responses", WEATHER_STORE))
+
+
+def read_fleet_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of every landed fleet file."""
+    _prepare(spark)
+    return fleet_json.read_fleet_json(read_input(spark, data_dir, "fleet_files"))
+
+
+def fleet_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed fleet files that must be rejected whole."""
+    _prepare(spark)
+    return fleet_json.fleet_batch_rejections(read_input(spark, data_dir, "fleet_files"))
+
+
+def ingest_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every landed fleet file; returns the new fleet snapshot."""
+    _prepare(spark)
+    wh = store_warehouse(spark, data_dir, "ingest_fleet_files")
+    return pipeline.ingest_fleet_files(wh, read_input(spark, data_dir, "fleet_files")).snapshot
+
+
+def fleet_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a fleet ingestion run changes, per vehicle."""
+    _prepare(spark)
+    records = fleet_json.accepted_records(read_input(spark, data_dir, "fleet_files"))
+    return ingest.fleet_upsert_diff(_fleet(spark, data_dir), records)
+
+
+# -- gate, tests and the whole day ---------------------------------------------
+def validate_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the quality gate; returns the four audit rows it appended (also when it fails)."""
+    _prepare(spark)
+    wh = store_warehouse(spark, data_dir, "validate_raw_data")
+    try:
+        return pipeline.validate_raw_data(wh)
+    except pipeline.QualityGateFailure as failure:
+        return failure.appended
+
+
+def _relations(spark: SparkSession, data_dir: str, purpose: str) -> dict[str, DataFrame]:
+    wh = store_warehouse(spark, data_dir, purpose)
+    models = pipeline.build_models(wh)
+    return pipeline.model_relations(_weather(spark, data_dir), _fleet(spark, data_dir), models)
+
+
+def run_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirty declared column tests over the raw tables and the published models."""
+    _prepare(spark)
+    return pipeline.run_model_tests(_relations(spark, data_dir, "run_model_tests"))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that break the declared uniqueness tests."""
+    _prepare(spark)
+    return pipeline.unique_violations(_relations(spark, data_dir, "unique_violations"))
+
+
+def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the four layers and the typed raw and audit tables; lists each table with its rows."""
+    from pyspark.sql import functions as F
+
+    _prepare(spark)
+    wh = store_warehouse(spark, data_dir, "create_layers")
+    wh.create_layers()
+    wh.create_layers()
+    frames = []
+    for name, (layer, kind, schema) in RAW_TABLES.items():
+        rows = wh.read(layer, name, schema).agg(F.count(F.lit(1)).alias("rows"))
+        frames.append(rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+                                  F.lit(kind).alias("kind"), F.col("rows")))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole daily job over the given tables; no rows when a step fails."""
+    _prepare(spark)
+    wh = store_warehouse(spark, data_dir, "daily_run")
+    try:
+        return pipeline.daily_run(
+            wh, read_input(spark, data_dir, "weather_fetches"), read_input(spark, data_dir, "fleet_files")
+        )
+    except pipeline.PipelineFailure:
+        return spark.createDataFrame([], SIGNAL_SCHEMA)
