@@ -38,18 +38,26 @@ def stored_payload_hashes(store: DataFrame) -> DataFrame:
     return hashes.where(F.col("payload_hash").isNotNull()).distinct()
 
 
-def new_payloads(fetches: DataFrame, store: DataFrame) -> DataFrame:
-    """Accepted landed bodies new to the store, first arrival winning; no ids yet.
-
-    First arrival is the least (landed_at, fetched_at, fetch_id) among fetches
-    with the same payload.  Output: fetch_id, location_query, payload,
-    fetched_at, landed_at, payload_hash.
-    """
-    accepted = landing.accepted_fetches(fetches).select(
+def hashed_accepted_fetches(fetches: DataFrame) -> DataFrame:
+    """Accepted landed bodies with their digest: fetch_id, location_query, payload, fetched_at, landed_at, payload_hash."""
+    return landing.accepted_fetches(fetches).select(
         "fetch_id", "location_query", F.col("body").alias("payload"), "fetched_at", "landed_at",
         payload_hash(F.col("body")).alias("payload_hash"),
     )
-    unseen = accepted.join(stored_payload_hashes(store), "payload_hash", "left_anti")
+
+
+def new_payloads(accepted: DataFrame, stored_hashes: DataFrame) -> DataFrame:
+    """Accepted bodies whose digest is not stored, first arrival winning; no ids yet.
+
+    ``accepted`` comes from ``hashed_accepted_fetches``; ``stored_hashes`` is
+    the stored digest column.  The stored digests are first narrowed to those
+    the batch holds (a semi join whose build side is the batch, usually small
+    enough to broadcast), so the store is scanned once and never shuffled.
+    First arrival is the least (landed_at, fetched_at, fetch_id).
+    """
+    batch_hashes = accepted.select("payload_hash").distinct()
+    seen = stored_hashes.select("payload_hash").join(batch_hashes, "payload_hash", "left_semi").distinct()
+    unseen = accepted.join(seen, "payload_hash", "left_anti")
     first = Window.partitionBy("payload_hash").orderBy("landed_at", "fetched_at", "fetch_id")
     return unseen.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -60,15 +68,20 @@ def next_id(store: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def append_new_payloads(fetches: DataFrame, store: DataFrame, first_id: int | None = None) -> DataFrame:
+def append_new_payloads(
+    fetches: DataFrame, store: DataFrame, first_id: int | None = None, stored_hashes: DataFrame | None = None,
+    accepted: DataFrame | None = None,
+) -> DataFrame:
     """New payloads with fresh ids above every stored id and the 'weather_api' source.
 
     Ids are unique but not dense: ``first_id`` plus Spark's partition-aware
     increasing id, so no task has to number rows globally.  Materialise the
     result once (write it) before using it twice, so every use sees the same ids.
+    ``stored_hashes`` defaults to digests computed from the store's payloads.
     """
     start = next_id(store) if first_id is None else first_id
-    rows = new_payloads(fetches, store)
+    hashes = stored_payload_hashes(store) if stored_hashes is None else stored_hashes
+    rows = new_payloads(hashed_accepted_fetches(fetches) if accepted is None else accepted, hashes)
     return rows.select(
         (F.lit(start).cast("long") + F.monotonically_increasing_id()).alias("id"),
         "fetch_id", F.lit(WEATHER_SOURCE).alias("source"), "location_query", "payload", "fetched_at", "payload_hash",

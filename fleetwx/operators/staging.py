@@ -62,6 +62,11 @@ def parse_weather(raw: DataFrame) -> DataFrame:
     return _typed_fields(_with_local_time_text(raw)).select(*PARSED_COLUMNS)
 
 
+def parse_weather_with_local_text(raw: DataFrame) -> DataFrame:
+    """``parse_weather`` plus the raw local-time text that keys observation groups."""
+    return _typed_fields(_with_local_time_text(raw)).select(*PARSED_COLUMNS, "localtime_text")
+
+
 def _latest(df: DataFrame) -> DataFrame:
     # Top-1 per group: Spark plans a partial group limit before the shuffle,
     # so a group with millions of retries sends one row per map task.
@@ -83,8 +88,7 @@ def stage_weather(raw: DataFrame) -> DataFrame:
     Fields are extracted before the shuffle and the payload is dropped, so the
     window moves only the narrow typed rows.
     """
-    typed = _typed_fields(_with_local_time_text(raw)).select(*PARSED_COLUMNS, "localtime_text")
-    kept = _latest(typed).drop("localtime_text")
+    kept = _latest(parse_weather_with_local_text(raw)).drop("localtime_text")
     return kept.withColumns(
         {
             "weather_date": F.to_date(F.col("weather_time_local")),

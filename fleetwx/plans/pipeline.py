@@ -14,10 +14,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwx.operators import ingest, marts, quality, staging
 from fleetwx.operators import join as joins
-from fleetwx.schemas import FLEET_VEHICLES, QUALITY_RESULTS, SIGNAL_SCHEMA, WEATHER_STORE
+from fleetwx.schemas import FLEET_VEHICLES, QUALITY_RESULTS, SIGNAL_SCHEMA, WEATHER_RESPONSES, WEATHER_STORE
 from fleetwx.sources import fleet_json, landing
 from fleetwx.sources.warehouse import Warehouse
 
@@ -58,6 +59,26 @@ def utc_now() -> datetime:
 
 
 # -- loads -----------------------------------------------------------------------
+HASH_INDEX = ("raw", "weather_payload_hash_index")
+_HASHES = T.StructType([T.StructField("payload_hash", T.StringType(), True)])
+
+
+def stored_hashes(wh: Warehouse) -> DataFrame:
+    """Digests of every stored payload.
+
+    Rows written by the loads carry their digest.  A store that started from
+    an existing table without digests gets them computed once, into an index
+    table, instead of on every load.
+    """
+    base = wh.bases.get(WEATHER[1])
+    if base is not None and wh.versions(*HASH_INDEX) == 0:
+        base_rows = wh.spark.read.schema(WEATHER_RESPONSES).parquet(base)
+        wh.replace(*HASH_INDEX, ingest.with_payload_hash(base_rows).select("payload_hash"), _HASHES)
+    written = wh.read(*WEATHER, WEATHER_STORE, include_base=False).select("payload_hash")
+    if base is None:
+        return written
+    return wh.read(*HASH_INDEX, _HASHES).unionByName(written)
+
 @dataclass
 class WeatherLoad:
     appended: DataFrame
@@ -80,8 +101,14 @@ def ingest_weather_batch(wh: Warehouse, fetches: DataFrame, fail_on_rejections:
     )
     rejected_path = wh.append("raw", "weather_fetch_rejections", rejected)
     store = wh.read(*WEATHER, WEATHER_STORE)
-    appended = ingest.store_rows(ingest.append_new_payloads(fetches, store))
-    appended_path = wh.append(*WEATHER, appended)
+    accepted = ingest.hashed_accepted_fetches(fetches).persist()
+    try:
+        appended = ingest.store_rows(
+            ingest.append_new_payloads(fetches, store, stored_hashes=stored_hashes(wh), accepted=accepted)
+        )
+        appended_path = wh.append(*WEATHER, appended)
+    finally:
+        accepted.unpersist()
     n_rejected = spark.read.parquet(rejected_path).count()
     n_quarantined = spark.read.parquet(quarantine_path).count()
     load = WeatherLoad(spark.read.schema(WEATHER_STORE).parquet(appended_path), n_rejected, n_quarantined)

@@ -112,3 +112,17 @@ SIGNAL_SCHEMA = _struct(
     ("avg_estimated_range_km", T.DecimalType(38, 1)), ("elevated_risk_vehicle_count", LONG),
     ("charging_planning_signal", STR),
 )
+
+# Load reports: quarantined bodies and rejected error envelopes.
+WEATHER_QUARANTINE = _struct(
+    ("fetch_id", LONG), ("location_query", STR), ("body", STR), ("fetched_at", TS), ("landed_at", TS),
+    ("reason", STR),
+)
+WEATHER_REJECTIONS = _struct(
+    ("fetch_id", LONG), ("location_query", STR), ("fetched_at", TS), ("landed_at", TS),
+    ("error_code", LONG), ("error_type", STR),
+)
+FLEET_QUARANTINE = _struct(
+    ("file_id", LONG), ("file_name", STR), ("arrived_at", TS), ("bad_records", LONG),
+    ("first_bad_position", LONG), ("reason", STR),
+)

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # SQL settings every job needs.  Decimal casts must raise on bad text (ANSI),
 # JSON with repeated keys keeps the last value (as JSON decoders commonly do),
-# and timestamps are instants shown in UTC.
+# timestamps are instants shown in UTC, and adaptive execution re-plans joins
+# and partition counts from runtime sizes.
 JOB_SQL_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -18,6 +19,8 @@ JOB_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # MIN/MAX/COUNT without filters come from Parquet footers (e.g. the next free id).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

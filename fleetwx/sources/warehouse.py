@@ -7,7 +7,9 @@ jobs need:
   makes a new version and readers take the newest committed one, so a failed
   run leaves the previous snapshot readable;
 * a **log** table is a series of immutable segments ``s=<n>`` that readers
-  union; an append is one new segment.
+  union; an append is one new segment.  A *keyed* segment ``k=<key>`` is
+  rewritten when written again under the same key, which makes a replayed
+  streaming micro-batch harmless.
 
 A version or segment is committed when Spark's job commit has written its
 ``_SUCCESS`` marker.  A table may also start from a *base* dataset outside the
@@ -35,7 +37,7 @@ RAW_TABLES = {
     "data_quality_results": ("validation", "log", schemas.QUALITY_RESULTS),
 }
 
-_ENTRY = re.compile(r"^(v|s)=(\d+)$")
+_ENTRY = re.compile(r"^(v|s|k)=([0-9A-Za-z_.-]+)$")
 
 
 class Warehouse:
@@ -53,7 +55,7 @@ class Warehouse:
         jpath = self._jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self._hconf), jpath
 
-    def _committed_entries(self, folder: str, prefix: str) -> list[tuple[int, str]]:
+    def _committed_entries(self, folder: str, prefix: str) -> list[tuple[str, str]]:
         fs, jpath = self._fs_path(folder)
         if not fs.exists(jpath):
             return []
@@ -65,7 +67,7 @@ class Warehouse:
                 child = os.path.join(folder, name)
                 marker_fs, marker = self._fs_path(os.path.join(child, "_SUCCESS"))
                 if marker_fs.exists(marker):
-                    found.append((int(match.group(2)), child))
+                    found.append((match.group(2), child))
         return sorted(found)
 
     def _next_number(self, folder: str, prefix: str) -> int:
@@ -75,7 +77,7 @@ class Warehouse:
         numbers = [0]
         for status in fs.listStatus(jpath):
             match = _ENTRY.match(status.getPath().getName())
-            if match and match.group(1) == prefix:
+            if match and match.group(1) == prefix and match.group(2).isdigit():
                 numbers.append(int(match.group(2)))
         return max(numbers) + 1
 
@@ -103,14 +105,14 @@ class Warehouse:
         self.read(layer, name, schema).createOrReplaceTempView(f"{layer}_{name}")
 
     # -- reads and writes --------------------------------------------------
-    def read(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
-        """The table's current rows with the declared schema."""
+    def read(self, layer: str, name: str, schema: T.StructType, include_base: bool = True) -> DataFrame:
+        """The table's current rows with the declared schema (optionally without its base)."""
         folder = self.table_path(layer, name)
         snapshots = self._committed_entries(folder, "v")
         if snapshots:
             return self.spark.read.schema(schema).parquet(snapshots[-1][1])
-        paths = [path for _, path in self._committed_entries(folder, "s")]
-        base = self.bases.get(name)
+        paths = [path for _, path in self._committed_entries(folder, "s") + self._committed_entries(folder, "k")]
+        base = self.bases.get(name) if include_base else None
         frames = []
         if base is not None:
             base_schema = schemas.INPUT_SCHEMAS.get(_base_input_name(name), schema)
@@ -142,6 +144,16 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def put_segment(self, layer: str, name: str, key: str, df: DataFrame) -> str:
+        """Write ``df`` as the log table's segment ``key``, replacing an earlier one with that key."""
+        path = os.path.join(self.table_path(layer, name), f"k={key}")
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    def versions(self, layer: str, name: str) -> int:
+        """How many committed snapshot versions the table has."""
+        return len(self._committed_entries(self.table_path(layer, name), "v"))
+
 
 def _base_input_name(name: str) -> str:
     return {
