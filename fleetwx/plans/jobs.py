@@ -370,3 +370,17 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     except pipeline.PipelineFailure:
         return spark.createDataFrame([], SIGNAL_SCHEMA)
+
+
+def backfill_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging signals each run day from 2026-06-25 to 2026-07-05 would have published."""
+    from datetime import date
+
+    from fleetwx.plans import backfill
+
+    _prepare(spark)
+    wh = store_warehouse(spark, data_dir, "backfill_daily_signals")
+    return backfill.backfill_daily_signals(
+        wh, read_input(spark, data_dir, "weather_fetches"), read_input(spark, data_dir, "fleet_files"),
+        date(2026, 6, 25), date(2026, 7, 5),
+    )
