@@ -50,21 +50,28 @@ def integer_at(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(node) == "BIGINT", F.try_variant_get(node, "$", "bigint"))
 
 
-def number_from_text(text: Column, type_name: str, what: str) -> Column:
-    """Exact number from text: '' and null give null, anything else that is not a number fails the job."""
-    cleaned = F.nullif(text, F.lit(""))
-    value = cleaned.try_cast(type_name)
+def checked(text: Column, value: Column, what: str) -> Column:
+    """``value`` read from ``text``; fails the job when ``text`` is present but unreadable.
+
+    Both arguments should be columns computed in an earlier projection, so the
+    expensive extraction behind them is evaluated once per row.
+    """
     return F.when(
-        cleaned.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} is not a number: "), cleaned)),
+        text.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit(f"{what} is not readable: "), text))
     ).otherwise(value)
 
 
-def local_time_from_text(text: Column, what: str) -> Column:
-    """Zone-less local timestamp from 'yyyy-MM-dd HH:mm[:ss]'; '' gives null, bad text fails the job."""
-    cleaned = F.nullif(text, F.lit(""))
-    value = cleaned.try_cast("timestamp_ntz")
-    return F.when(
-        cleaned.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} is not a local time: "), cleaned)),
-    ).otherwise(value)
+def with_checked_values(df, specs: dict[str, tuple[Column, str, str]]):
+    """Add typed columns read from text in three projections: text, cast, check.
+
+    ``specs`` maps an output column to (text expression, Spark type, label).
+    '' and null text give null; other text that does not convert fails the job.
+    Each stage's columns are referenced more than once by the next, so Spark
+    keeps the stages apart and extracts every value exactly once.
+    """
+    df = df.withColumns({f"_text_{name}": F.nullif(text, F.lit("")) for name, (text, _, _) in specs.items()})
+    df = df.withColumns({f"_try_{name}": F.col(f"_text_{name}").try_cast(t) for name, (_, t, _) in specs.items()})
+    df = df.withColumns(
+        {name: checked(F.col(f"_text_{name}"), F.col(f"_try_{name}"), what) for name, (_, _, what) in specs.items()}
+    )
+    return df.drop(*[f"_text_{n}" for n in specs], *[f"_try_{n}" for n in specs])

@@ -26,27 +26,36 @@ TEMPERATURE_MAX_C = 60
 
 @dataclass(frozen=True)
 class Check:
-    """A raw-data check: rows matching ``failing`` count as failures."""
+    """A raw-data check: rows matching ``failing`` count as failures.
+
+    ``prepare`` adds the columns the predicate reads (parsed once per row).
+    """
 
     name: str
     layer: str
     table: str
     failing: object  # a callable returning the failure predicate Column
     details: str
+    prepare: object = None  # a callable DataFrame -> DataFrame, or None
 
 
-def _weather_location_missing() -> Column:
-    return ~J.has_key(J.parse(F.col("payload")), "$.location")
+def prepare_weather(df: DataFrame) -> DataFrame:
+    """Stored weather rows with ``_v`` (parsed payload), ``_temperature_text`` and ``_temperature``.
+
+    The temperature is the text at current.temperature read as an exact
+    number: '', JSON null and absence give null; other text fails the job.
+    """
+    df = df.withColumn("_v", J.parse(F.col("payload")))
+    df = df.withColumn("_temperature_text", J.text_at(F.col("_v"), TEMPERATURE_PATH))
+    return J.with_checked_values(df, {"_temperature": (F.col("_temperature_text"), "decimal(38,6)", "current.temperature")})
 
 
-def temperature_value(payload: Column) -> Column:
-    """The payload's temperature as an exact number; '', JSON null and absence give null."""
-    text = J.text_at(J.parse(payload), TEMPERATURE_PATH)
-    return J.number_from_text(text, "decimal(38,6)", "current.temperature")
+def _weather_location_missing() -> Column:
+    return ~J.has_key(F.col("_v"), "$.location")
 
 
 def _weather_temperature_out_of_range() -> Column:
-    return ~temperature_value(F.col("payload")).between(TEMPERATURE_MIN_C, TEMPERATURE_MAX_C)
+    return ~F.col("_temperature").between(TEMPERATURE_MIN_C, TEMPERATURE_MAX_C)
 
 
 def _fleet_efficiency_not_positive() -> Column:
@@ -60,9 +69,9 @@ def _fleet_city_blank() -> Column:
 # The four raw-data checks, in reporting order.
 CHECKS = (
     Check("weather_payload_has_location", RAW_LAYER, WEATHER_TABLE, _weather_location_missing,
-          "Every stored weather payload has a top-level location key."),
+          "Every stored weather payload has a top-level location key.", prepare_weather),
     Check("weather_temperature_in_reasonable_range", RAW_LAYER, WEATHER_TABLE, _weather_temperature_out_of_range,
-          "Stored temperatures lie between -60 and 60 degrees Celsius."),
+          "Stored temperatures lie between -60 and 60 degrees Celsius.", prepare_weather),
     Check("ev_efficiency_positive", RAW_LAYER, FLEET_TABLE, _fleet_efficiency_not_positive,
           "Observed efficiency is above zero."),
     Check("ev_city_present", RAW_LAYER, FLEET_TABLE, _fleet_city_blank,
@@ -75,9 +84,15 @@ def _status(count: Column) -> Column:
     return F.when(count == 0, F.lit("pass")).otherwise(F.lit("fail"))
 
 
+def _prepared(df: DataFrame, checks) -> DataFrame:
+    for prepare in dict.fromkeys(c.prepare for c in checks if c.prepare is not None):
+        df = prepare(df)
+    return df
+
+
 def check_result(df: DataFrame, check: Check) -> DataFrame:
     """One row (failed_count, status) for one check over all rows of ``df``; also for an empty table."""
-    counted = df.agg(F.count_if(check.failing()).alias("failed_count"))
+    counted = _prepared(df, [check]).agg(F.count_if(check.failing()).alias("failed_count"))
     return counted.select(F.col("failed_count").cast("long").alias("failed_count"), _status(F.col("failed_count")).alias("status"))
 
 
@@ -90,7 +105,9 @@ def run_checks(tables: dict[str, DataFrame], checks=CHECKS) -> DataFrame:
     frames = []
     for table in dict.fromkeys(c.table for c in checks):
         mine = [c for c in checks if c.table == table]
-        counts = tables[table].agg(*[F.count_if(c.failing()).alias(f"_c{i}") for i, c in enumerate(mine)])
+        counts = _prepared(tables[table], mine).agg(
+            *[F.count_if(c.failing()).alias(f"_c{i}") for i, c in enumerate(mine)]
+        )
         rows = F.array(
             *[
                 F.struct(
@@ -113,23 +130,19 @@ def run_checks(tables: dict[str, DataFrame], checks=CHECKS) -> DataFrame:
 
 def failing_weather_rows(weather: DataFrame) -> DataFrame:
     """Stored weather rows that make the location or temperature check fail, one row per failure."""
-    v = J.parse(F.col("payload"))
-    temp_text = J.text_at(v, TEMPERATURE_PATH)
-    rows = weather.select(
-        "id", "location_query", "fetched_at",
-        temp_text.alias("temperature_text"),
-        (~J.has_key(v, "$.location")).alias("_no_location"),
-        (~temperature_value(F.col("payload")).between(TEMPERATURE_MIN_C, TEMPERATURE_MAX_C)).alias("_out_of_range"),
-    )
+    rows = prepare_weather(weather.select("id", "location_query", "fetched_at", "payload"))
     failures = F.filter(
         F.array(
-            F.when(F.col("_no_location"), F.lit("weather_payload_has_location")),
-            F.when(F.col("_out_of_range"), F.lit("weather_temperature_in_reasonable_range")),
+            F.when(_weather_location_missing(), F.lit("weather_payload_has_location")),
+            F.when(_weather_temperature_out_of_range(), F.lit("weather_temperature_in_reasonable_range")),
         ),
         lambda x: x.isNotNull(),
     )
-    return rows.where(F.col("_no_location") | F.coalesce(F.col("_out_of_range"), F.lit(False))).select(
-        "id", F.explode(failures).alias("check_name"), "location_query", "fetched_at", "temperature_text"
+    # Rows without a failure explode to nothing; no row filter is needed (one
+    # would be pushed under the parse and evaluated on the raw text).
+    return rows.select(
+        "id", F.explode(failures).alias("check_name"), "location_query", "fetched_at",
+        F.col("_temperature_text").alias("temperature_text"),
     )
 
 

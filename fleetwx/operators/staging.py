@@ -44,12 +44,12 @@ def _with_local_time_text(raw: DataFrame) -> DataFrame:
 
 def _typed_fields(df: DataFrame) -> DataFrame:
     v = F.col("_v")
-    cols = {name: J.text_at(v, path) for name, path in TEXT_FIELDS.items()}
-    cols["weather_time_local"] = J.local_time_from_text(F.col("localtime_text"), "location.localtime")
-    for name, path in NUMBER_FIELDS.items():
-        cols[name] = J.number_from_text(J.text_at(v, path), WEATHER_NUMBER_TYPE, path[2:])
-    cols["weather_description"] = J.text_at(v, DESCRIPTION_PATH)
-    return df.withColumns(cols)
+    df = df.withColumns({name: J.text_at(v, path) for name, path in TEXT_FIELDS.items()}).withColumn(
+        "weather_description", J.text_at(v, DESCRIPTION_PATH)
+    )
+    specs = {name: (J.text_at(v, path), WEATHER_NUMBER_TYPE, path[2:]) for name, path in NUMBER_FIELDS.items()}
+    specs["weather_time_local"] = (F.col("localtime_text"), "timestamp_ntz", "location.localtime")
+    return J.with_checked_values(df, specs)
 
 
 def parse_weather(raw: DataFrame) -> DataFrame:

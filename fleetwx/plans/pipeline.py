@@ -132,13 +132,13 @@ def ingest_fleet_files(wh: Warehouse, files: DataFrame, now: datetime | None = N
     spark = wh.spark
     parsed = fleet_json.parse_fleet_files(files).persist()
     try:
-        rejections = parsed.where(~F.col("accepted")).select(
+        rejections = fleet_json.rejected_files(parsed).select(
             "file_id", "file_name", "arrived_at", "bad_records", "first_bad_position",
             F.when(~F.col("is_array"), F.lit("content is not a JSON array"))
             .otherwise(F.lit("file holds invalid records")).alias("reason"),
         )
         quarantine_path = wh.append("raw", "fleet_file_quarantine", rejections)
-        records = fleet_json.explode_records(parsed.where(F.col("accepted"))).drop("accepted", "valid")
+        records = fleet_json.explode_records(parsed, accepted_only=True).drop("accepted", "valid")
         snapshot = wh.read(*FLEET, FLEET_VEHICLES)
         new_snapshot = ingest.upsert_fleet(snapshot, records, now or utc_now())
         published = wh.replace(*FLEET, new_snapshot, FLEET_VEHICLES)

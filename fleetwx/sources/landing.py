@@ -22,17 +22,24 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     the text "false", 0, true, null or no key are not rejections.  A body that
     does not parse is neither accepted nor rejected.
     """
-    v = J.parse(F.col("body"))
+    v = F.col("_v")
     parsed = J.is_object(v)
     rejected = parsed & J.is_false(v, "$.success")
-    return distinct_fetches(fetches).withColumns(
-        {
-            "parsed": parsed,
-            "rejected": rejected,
-            "error_code": F.when(rejected, J.integer_at(v, "$.error.code")),
-            "error_type": F.when(rejected, J.text_at(v, "$.error.type")),
-        }
+    flagged = (
+        fetches.withColumn("_v", J.parse(F.col("body")))
+        .withColumns(
+            {
+                "parsed": parsed,
+                "rejected": rejected,
+                "error_code": F.when(rejected, J.integer_at(v, "$.error.code")),
+                "error_type": F.when(rejected, J.text_at(v, "$.error.type")),
+            }
+        )
+        .drop("_v")
     )
+    # Flags are computed before the per-fetch deduplication, an aggregate that
+    # filters on the flags cannot pass, so each body is parsed once.
+    return distinct_fetches(flagged)
 
 
 def reject_error_payloads(fetches: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetwx import schemas
+from fleetwx.sources.tables import spread
 
 LAYERS = ("raw", "validation", "clean", "analytics")
 
@@ -116,7 +117,7 @@ class Warehouse:
         frames = []
         if base is not None:
             base_schema = schemas.INPUT_SCHEMAS.get(_base_input_name(name), schema)
-            frame = self.spark.read.schema(base_schema).parquet(base)
+            frame = spread(self.spark.read.schema(base_schema).parquet(base))
             for field in schema.fields:
                 if field.name not in frame.columns:
                     frame = frame.withColumn(field.name, _null_of(field.dataType))

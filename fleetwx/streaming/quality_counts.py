@@ -22,7 +22,7 @@ _WEATHER_CHECKS = ("weather_payload_has_location", "weather_temperature_in_reaso
 
 def _counts(raw: DataFrame) -> DataFrame:
     checks = [quality.CHECKS_BY_NAME[n] for n in _WEATHER_CHECKS]
-    return raw.agg(
+    return quality.prepare_weather(raw).agg(
         *[F.count_if(c.failing()).alias(f"_c{i}") for i, c in enumerate(checks)],
         F.count(F.lit(1)).alias("rows_seen"),
     )

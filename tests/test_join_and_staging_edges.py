@@ -80,7 +80,7 @@ def test_text_fields_keep_empty_and_json_null(spark):
 
 def test_unreadable_number_fails_the_job(spark):
     weather = weather_df(spark, [(1, "x", payload(temperature="abc"), T0)])
-    with pytest.raises(Exception, match="not a number"):
+    with pytest.raises(Exception, match="not readable"):
         staging.parse_weather(weather).collect()
 
 

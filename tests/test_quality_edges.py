@@ -37,7 +37,7 @@ def test_temperature_bounds(spark):
 
 def test_non_numeric_temperature_fails_the_check(spark):
     w = weather_df(spark, [(1, "x", payload(temperature="abc"), T0)])
-    with pytest.raises(Exception, match="not a number"):
+    with pytest.raises(Exception, match="not readable"):
         _check(spark, w, "weather_temperature_in_reasonable_range")
 
 
