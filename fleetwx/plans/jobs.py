@@ -32,18 +32,30 @@ def _fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "fleet_vehicles")
 
 
-def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return staging.stage_fleet(_fleet(spark, data_dir)), staging.stage_weather(_weather(spark, data_dir))
+def run_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A warehouse in a new run folder under the shared folder."""
+    return Warehouse(spark, session.run_folder(spark, purpose))
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    fleet, weather = _staged(spark, data_dir)
-    return marts.vehicle_fact(joins.join_fleet_weather(fleet, weather))
+def clean_weather(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """The clean weather model written once to a run folder and read back.
 
+    The join and the reports read the clean model several times (the hot-key
+    count, the join itself, distinct keys); reading a narrow written table is
+    far cheaper than parsing every stored payload again for each use, and it
+    cuts the lineage so a lost executor does not redo the parse.
+    """
+    wh = wh or run_warehouse(spark, "clean_weather")
+    return wh.replace("clean", "stg_weather_data", staging.stage_weather(_weather(spark, data_dir)))
 
-def run_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    """A warehouse in a new run folder under the shared folder."""
-    return Warehouse(spark, session.run_folder(spark, purpose))
+
+def _staged(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> tuple[DataFrame, DataFrame]:
+    return staging.stage_fleet(_fleet(spark, data_dir)), clean_weather(spark, data_dir, wh)
+
+
+def _fact(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    fleet, weather = _staged(spark, data_dir, wh)
+    return marts.vehicle_fact(joins.join_fleet_weather(fleet, weather))
 
 
 # -- clean models --------------------------------------------------------------
@@ -83,14 +95,14 @@ def vehicle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish (overwrite) the vehicle fact; returns the published rows."""
     _prepare(spark)
     wh = run_warehouse(spark, "vehicle_fact")
-    return wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir))
+    return wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the fact and the regional summary; returns the summary."""
     _prepare(spark)
     wh = run_warehouse(spark, "region_summary")
-    fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir))
+    fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
     return wh.replace("analytics", "mart_region_environment_summary", marts.region_summary(fact))
 
 
@@ -98,7 +110,7 @@ def charging_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the fact, the summary and the charging signals; returns the signals."""
     _prepare(spark)
     wh = run_warehouse(spark, "charging_signals")
-    fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir))
+    fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
     summary = wh.replace("analytics", "mart_region_environment_summary", marts.region_summary(fact))
     return wh.replace(
         "analytics", "mart_charging_planning_signals", marts.charging_signals(summary), SIGNAL_SCHEMA
@@ -112,9 +124,15 @@ def charging_signals_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional summary with sketch-based vehicle counts (exact for small groups)."""
+    """Regional summary with sketch-based vehicle counts (exact for small groups).
+
+    The fact is read twice (sketch pass, exact recount of small groups), so it
+    is written once first.
+    """
     _prepare(spark)
-    return marts.approx_region_summary(_fact(spark, data_dir))
+    wh = run_warehouse(spark, "approx_region_summary")
+    fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
+    return marts.approx_region_summary(fact)
 
 
 # -- reports on the join -------------------------------------------------------
@@ -150,6 +168,7 @@ def city_day_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.city_day_weather_coverage(staging.stage_weather(_weather(spark, data_dir)))
 
 
+
 # -- checks --------------------------------------------------------------------
 def _single_check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     _prepare(spark)

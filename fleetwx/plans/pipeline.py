@@ -25,6 +25,7 @@ from fleetwx.sources.warehouse import Warehouse
 WEATHER = ("raw", "weather_api_responses")
 FLEET = ("raw", "ev_fleet_records")
 AUDIT = ("validation", "data_quality_results")
+CLEAN_WEATHER = ("clean", "stg_weather_data")
 FACT = ("analytics", "fct_ev_environmental_performance")
 SUMMARY = ("analytics", "mart_region_environment_summary")
 SIGNALS = ("analytics", "mart_charging_planning_signals")
@@ -191,9 +192,13 @@ class Models:
 def build_models(wh: Warehouse) -> Models:
     """Register the three clean views, then publish the fact and both marts as new versions.
 
-    Each mart reads the published table before it, so nothing is computed twice.
+    The clean weather model is also written once (the join reads it several
+    times), and each mart reads the published table before it, so nothing is
+    computed twice.
     """
-    weather_stage = staging.stage_weather(wh.read(*WEATHER, WEATHER_STORE).drop("payload_hash"))
+    weather_stage = wh.replace(
+        *CLEAN_WEATHER, staging.stage_weather(wh.read(*WEATHER, WEATHER_STORE).drop("payload_hash"))
+    )
     fleet_stage = staging.stage_fleet(wh.read(*FLEET, FLEET_VEHICLES))
     joined = joins.join_fleet_weather(fleet_stage, weather_stage)
     weather_stage.createOrReplaceTempView("clean_stg_weather_data")
@@ -234,7 +239,10 @@ def model_relations(weather_store: DataFrame, fleet: DataFrame, models: Models)
         "fleet_vehicles": fleet,
         "stage_weather": models.stage_weather,
         "stage_fleet": models.stage_fleet,
-        "join_fleet_weather": models.joined,
+        # The fact is the join's rows narrowed, one to one, so the join's
+        # vehicle_id and label tests read the published fact instead of
+        # evaluating the join again.
+        "join_fleet_weather": models.fact,
         "vehicle_fact": models.fact,
         "region_summary": models.summary,
         "charging_signals": models.signals,
