@@ -38,9 +38,9 @@ def stored_payload_hashes(store: DataFrame) -> DataFrame:
     return hashes.where(F.col("payload_hash").isNotNull()).distinct()
 
 
-def hashed_accepted_fetches(fetches: DataFrame) -> DataFrame:
+def hashed_accepted_fetches(fetches: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Accepted landed bodies with their digest: fetch_id, location_query, payload, fetched_at, landed_at, payload_hash."""
-    return landing.accepted_fetches(fetches).select(
+    return landing.accepted_fetches(fetches, classified).select(
         "fetch_id", "location_query", F.col("body").alias("payload"), "fetched_at", "landed_at",
         payload_hash(F.col("body")).alias("payload_hash"),
     )

@@ -95,21 +95,19 @@ def ingest_weather_batch(wh: Warehouse, fetches: DataFrame, fail_on_rejections:
     segment).  Then, if any envelope was rejected, the load fails.
     """
     spark = wh.spark
-    classified = landing.classify_fetches(fetches)
-    quarantine_path = wh.append("raw", "weather_fetch_quarantine", landing.unparsable_fetches(fetches))
-    rejected = classified.where(F.col("rejected")).select(
-        "fetch_id", "location_query", "fetched_at", "landed_at", "error_code", "error_type"
-    )
-    rejected_path = wh.append("raw", "weather_fetch_rejections", rejected)
-    store = wh.read(*WEATHER, WEATHER_STORE)
-    accepted = ingest.hashed_accepted_fetches(fetches).persist()
+    classified = landing.classify_fetches(fetches).persist()
+    accepted = ingest.hashed_accepted_fetches(fetches, classified).persist()
     try:
+        quarantine_path = wh.append("raw", "weather_fetch_quarantine", landing.unparsable_fetches(fetches, classified))
+        rejected_path = wh.append("raw", "weather_fetch_rejections", landing.rejected_envelopes(classified))
+        store = wh.read(*WEATHER, WEATHER_STORE)
         appended = ingest.store_rows(
             ingest.append_new_payloads(fetches, store, stored_hashes=stored_hashes(wh), accepted=accepted)
         )
         appended_path = wh.append(*WEATHER, appended)
     finally:
         accepted.unpersist()
+        classified.unpersist()
     n_rejected = spark.read.parquet(rejected_path).count()
     n_quarantined = spark.read.parquet(quarantine_path).count()
     load = WeatherLoad(spark.read.schema(WEATHER_STORE).parquet(appended_path), n_rejected, n_quarantined)

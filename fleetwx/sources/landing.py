@@ -49,19 +49,28 @@ def reject_error_payloads(fetches: DataFrame) -> DataFrame:
     )
 
 
-def accepted_fetches(fetches: DataFrame) -> DataFrame:
+def accepted_fetches(fetches: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Distinct fetches whose body is a JSON object and not an error envelope."""
-    return classify_fetches(fetches).where(F.col("parsed") & ~F.col("rejected"))
+    classified = classify_fetches(fetches) if classified is None else classified
+    return classified.where(F.col("parsed") & ~F.col("rejected"))
 
 
-def unparsable_fetches(fetches: DataFrame) -> DataFrame:
+def unparsable_fetches(fetches: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Distinct fetches whose body is not one JSON object, for quarantine."""
-    return classify_fetches(fetches).where(~F.col("parsed")).select(
+    classified = classify_fetches(fetches) if classified is None else classified
+    return classified.where(~F.col("parsed")).select(
         "fetch_id", "location_query", "body", "fetched_at", "landed_at",
         F.lit("body is not a JSON object").alias("reason"),
     )
 
 
+def rejected_envelopes(classified: DataFrame) -> DataFrame:
+    """Classified fetches that are API error envelopes, for the rejection report."""
+    return classified.where(F.col("rejected")).select(
+        "fetch_id", "location_query", "fetched_at", "landed_at", "error_code", "error_type"
+    )
+
+
 def rejected_payload_summary(fetches: DataFrame) -> DataFrame:
     """Error envelopes per location query and error type, with first and last fetch time."""
     rejected = classify_fetches(fetches).where(F.col("rejected"))

@@ -29,23 +29,18 @@ REJECTIONS = ("raw", "weather_fetch_rejections")
 
 def _apply(wh: Warehouse, stream_name: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        classified = landing.classify_fetches(batch).persist()
+        accepted = ingest.hashed_accepted_fetches(batch, classified).persist()
         try:
             key = f"{stream_name}-{epoch_id:09d}"
-            wh.put_segment(*QUARANTINE, key, landing.unparsable_fetches(batch))
-            rejected = landing.classify_fetches(batch).where(F.col("rejected")).select(
-                "fetch_id", "location_query", "fetched_at", "landed_at", "error_code", "error_type"
-            )
-            wh.put_segment(*REJECTIONS, key, rejected)
+            wh.put_segment(*QUARANTINE, key, landing.unparsable_fetches(batch, classified))
+            wh.put_segment(*REJECTIONS, key, landing.rejected_envelopes(classified))
             store = wh.read(*WEATHER, WEATHER_STORE)
-            accepted = ingest.hashed_accepted_fetches(batch).persist()
-            try:
-                new = ingest.append_new_payloads(batch, store, stored_hashes=stored_hashes(wh), accepted=accepted)
-                wh.append(*WEATHER, ingest.store_rows(new))
-            finally:
-                accepted.unpersist()
+            new = ingest.append_new_payloads(batch, store, stored_hashes=stored_hashes(wh), accepted=accepted)
+            wh.append(*WEATHER, ingest.store_rows(new))
         finally:
-            batch.unpersist()
+            accepted.unpersist()
+            classified.unpersist()
 
     return apply
 
