@@ -82,19 +82,38 @@ def latest_observation(raw: DataFrame) -> DataFrame:
     return _latest(narrow.select("id", "location_query", "localtime_text", "fetched_at"))
 
 
-def stage_weather(raw: DataFrame) -> DataFrame:
-    """The clean weather model: newest fetch per location and local time, typed, dated and banded.
+def stage_from_typed(typed: DataFrame) -> DataFrame:
+    """Newest row per location query and local-time text of typed rows, dated and banded.
 
-    Fields are extracted before the shuffle and the payload is dropped, so the
-    window moves only the narrow typed rows.
+    Keeps ``localtime_text`` so the result can be merged with later rows.
     """
-    kept = _latest(parse_weather_with_local_text(raw)).drop("localtime_text")
-    return kept.withColumns(
+    return _latest(typed).withColumns(
         {
             "weather_date": F.to_date(F.col("weather_time_local")),
             "temperature_band": M.temperature_band(F.col("temperature_c")),
         }
-    ).select(*STAGE_WEATHER_COLUMNS)
+    )
+
+
+def stage_weather(raw: DataFrame) -> DataFrame:
+    """The clean weather model: newest fetch per location and local time, typed, dated and banded.
+
+    Fields are extracted before the shuffle and the payload is dropped, so the
+    window moves only the narrow typed rows.
+    """
+    return stage_from_typed(parse_weather_with_local_text(raw)).select(*STAGE_WEATHER_COLUMNS)
+
+
+def merge_stage_weather(previous: DataFrame, appended_raw: DataFrame) -> DataFrame:
+    """The clean model after raw rows were appended, from the previous model and the new rows only.
+
+    Keeping the newest row per group is associative, so the newest of
+    (previous newest rows + new rows) equals a rebuild over the whole store,
+    while only the new payloads are parsed.  ``previous`` must carry
+    ``localtime_text`` (as ``stage_from_typed`` returns it).
+    """
+    typed_previous = previous.select(*PARSED_COLUMNS, "localtime_text")
+    return stage_from_typed(typed_previous.unionByName(parse_weather_with_local_text(appended_raw)))
 
 
 def stage_fleet(fleet: DataFrame) -> DataFrame:

@@ -58,3 +58,25 @@ def test_backfill_sees_only_what_landed_by_each_cutoff(spark, scratch_dir):
     again = backfill.backfill_daily_signals(wh, fetches, files, day1, day2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
     assert wh.read("raw", "weather_api_responses", schemas.WEATHER_STORE).count() == 2
+
+
+def test_incremental_backfill_equals_fresh_builds(spark, sf0001, scratch_dir):
+    from fleetwx.plans import jobs
+    from fleetwx.sources.tables import read_input
+
+    fetches = read_input(spark, sf0001, "weather_fetches")
+    files = read_input(spark, sf0001, "fleet_files")
+    first, last = date(2026, 6, 28), date(2026, 7, 1)
+
+    def warehouse(name):
+        return Warehouse(spark, os.path.join(scratch_dir, name), bases=jobs._bases(sf0001))
+
+    chained = backfill.backfill_daily_signals(warehouse("chained"), fetches, files, first, last)
+    got = sorted(map(tuple, chained.collect()))
+    expected = []
+    day = first
+    while day <= last:
+        fresh = backfill.backfill_daily_signals(warehouse(f"fresh-{day}"), fetches, files, day, day)
+        expected += list(map(tuple, fresh.collect()))
+        day += timedelta(days=1)
+    assert got == sorted(expected) and len({r[0] for r in got}) == 4
