@@ -7,9 +7,10 @@ jobs need:
   makes a new version and readers take the newest committed one, so a failed
   run leaves the previous snapshot readable;
 * a **log** table is a series of immutable segments ``s=<n>`` that readers
-  union; an append is one new segment.  A *keyed* segment ``k=<key>`` is
-  rewritten when written again under the same key, which makes a replayed
-  streaming micro-batch harmless.
+  union; an append is one new segment.  A *keyed* segment ``k=<key>~<n>`` is
+  written at most once per key: writing a key that is already committed does
+  nothing, which makes a replayed streaming micro-batch harmless; an attempt
+  left uncommitted by a failure is ignored and a new attempt is written.
 
 A version or segment is committed when Spark's job commit has written its
 ``_SUCCESS`` marker.  A table may also start from a *base* dataset outside the
@@ -38,7 +39,7 @@ RAW_TABLES = {
     "data_quality_results": ("validation", "log", schemas.QUALITY_RESULTS),
 }
 
-_ENTRY = re.compile(r"^(v|s|k)=([0-9A-Za-z_.-]+)$")
+_ENTRY = re.compile(r"^(v|s|k)=([0-9A-Za-z_.~-]+)$")
 
 
 class Warehouse:
@@ -112,7 +113,10 @@ class Warehouse:
         snapshots = self._committed_entries(folder, "v")
         if snapshots:
             return self.spark.read.schema(schema).parquet(snapshots[-1][1])
-        paths = [path for _, path in self._committed_entries(folder, "s") + self._committed_entries(folder, "k")]
+        keyed = {}
+        for name, path in self._committed_entries(folder, "k"):
+            keyed.setdefault(name.rsplit("~", 1)[0], path)
+        paths = [path for _, path in self._committed_entries(folder, "s")] + list(keyed.values())
         base = self.bases.get(name) if include_base else None
         frames = []
         if base is not None:
@@ -146,9 +150,21 @@ class Warehouse:
         return path
 
     def put_segment(self, layer: str, name: str, key: str, df: DataFrame) -> str:
-        """Write ``df`` as the log table's segment ``key``, replacing an earlier one with that key."""
-        path = os.path.join(self.table_path(layer, name), f"k={key}")
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as the log table's segment ``key`` unless that key is already committed.
+
+        Returns the committed segment's path.  Nothing is ever deleted: an
+        uncommitted earlier attempt stays and a new attempt folder is used.
+        """
+        folder = self.table_path(layer, name)
+        committed = [path for entry, path in self._committed_entries(folder, "k") if entry.rsplit("~", 1)[0] == key]
+        if committed:
+            return committed[0]
+        fs, jpath = self._fs_path(folder)
+        attempts = 0
+        if fs.exists(jpath):
+            attempts = sum(1 for st in fs.listStatus(jpath) if st.getPath().getName().startswith(f"k={key}~"))
+        path = os.path.join(folder, f"k={key}~{attempts:03d}")
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def versions(self, layer: str, name: str) -> int:
