@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwx.functions import metrics as M
-from fleetwx.functions.text import city_key
+from fleetwx.functions.text import city_key, strip_white_space
+from fleetwx.functions.unicode import nfc
 from fleetwx.schemas import JOINED_COLUMNS, JOINED_WEATHER_COLUMNS
 
 # A key with more weather rows than this is split across salt buckets of
@@ -125,3 +126,41 @@ def join_fanout_vehicles(fleet_stage: DataFrame, weather_stage: DataFrame) -> Da
     return fleet.join(per_key, _KEY, "inner").select(
         "vehicle_id", "city", "operating_date", "matches", "location_queries", "temperature_spread"
     )
+
+
+def city_match_diagnostics(fleet_stage: DataFrame, weather_stage: DataFrame) -> DataFrame:
+    """Per exact city text of vehicles the join leaves without weather: how many would match if cleaned.
+
+    ``vehicles`` counts unmatched vehicles with that city (null is a group).
+    ``match_after_trim`` counts those that would meet weather on their day if
+    leading and trailing Unicode white space were removed before lower-casing;
+    ``match_after_normalising`` if, in addition, both sides were put in
+    Unicode normalisation form C.  The join itself keeps its exact rule; this
+    sizes what the rule loses.
+    """
+    keys = _weather_keys(weather_stage)
+    day_keys = keys.select(*_KEY).distinct()
+    trimmed = keys.select(F.lower(strip_white_space(F.col("_city_key"))).alias("_trim_key"), "_day").distinct()
+    names = keys.select(F.lower(strip_white_space(F.col("_city_key"))).alias("_trim_key")).distinct()
+    normalised = (
+        names.withColumn("_norm_key", F.lower(nfc(F.col("_trim_key"))))
+        .join(trimmed, "_trim_key")
+        .select("_norm_key", F.col("_day").alias("_norm_day"))
+        .distinct()
+        .withColumn("_norm_match", F.lit(True))
+    )
+    fleet = fleet_stage.select(
+        "vehicle_id", "city", city_key(F.col("city")).alias("_city_key"), F.col("operating_date").alias("_day")
+    )
+    unmatched = fleet.join(day_keys, _KEY, "left_anti").withColumn(
+        "_trim_key", F.lower(strip_white_space(F.col("city")))
+    )
+    unmatched = unmatched.withColumn("_norm_key", F.lower(nfc(F.col("_trim_key"))))
+    flagged = unmatched.join(trimmed.withColumn("_trim_match", F.lit(True)), ["_trim_key", "_day"], "left").join(
+        normalised.withColumnRenamed("_norm_day", "_day"), ["_norm_key", "_day"], "left"
+    )
+    return flagged.groupBy("city").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count_if(F.coalesce(F.col("_trim_match"), F.lit(False))).alias("match_after_trim"),
+        F.count_if(F.coalesce(F.col("_norm_match"), F.lit(False))).alias("match_after_normalising"),
+    )

@@ -39,3 +39,26 @@ JOIN stage_weather w ON lower(w.city) = lower(f.city) AND w.weather_date = f.ope
 GROUP BY f.vehicle_id, f.city, f.operating_date
 HAVING count(*) >= 2
 """
+
+# Leading or trailing Unicode white space in RE2 syntax.
+_EDGE_SPACE = r"^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$"
+
+# Unmatched vehicles per exact city text, and how many would match after trimming or NFC normalisation.
+CITY_MATCH_DIAGNOSTICS_SQL = "WITH " + STAGE_WEATHER_CTE + "," + STAGE_FLEET_CTE + f""",
+w AS (
+  SELECT DISTINCT weather_date AS d,
+    lower(regexp_replace(lower(city), '{_EDGE_SPACE}', '', 'g')) AS t,
+    lower(nfc_normalize(lower(regexp_replace(lower(city), '{_EDGE_SPACE}', '', 'g')))) AS n
+  FROM stage_weather WHERE city IS NOT NULL AND weather_date IS NOT NULL),
+u AS (
+  SELECT f.city, f.operating_date AS d,
+    lower(regexp_replace(f.city, '{_EDGE_SPACE}', '', 'g')) AS t,
+    lower(nfc_normalize(lower(regexp_replace(f.city, '{_EDGE_SPACE}', '', 'g')))) AS n
+  FROM stage_fleet f
+  WHERE NOT EXISTS (SELECT 1 FROM stage_weather s
+                    WHERE lower(s.city) = lower(f.city) AND s.weather_date = f.operating_date))
+SELECT city, count(*) AS vehicles,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.t = u.t AND w.d = u.d)) AS match_after_trim,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.n = u.n AND w.d = u.d)) AS match_after_normalising
+FROM u GROUP BY city
+"""

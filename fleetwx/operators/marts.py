@@ -119,3 +119,26 @@ def city_day_weather_coverage(weather_stage: DataFrame) -> DataFrame:
         F.min("temperature_c").alias("min_temperature_c"),
         F.max("temperature_c").alias("max_temperature_c"),
     )
+
+
+def model_region_efficiency(fleet_stage: DataFrame) -> DataFrame:
+    """Per vehicle model and business region, without weather: vehicles and exact mean efficiency metrics.
+
+    Separates vehicle effects from weather effects: the same means as the
+    regional summary, over the clean fleet model alone.  ``high_penalty_vehicles``
+    counts vehicles whose penalty is at least the high-penalty threshold.
+    """
+    agg = fleet_stage.groupBy("model", "region").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        *_mean_parts("observed_efficiency_kwh_per_100km"),
+        *_mean_parts("efficiency_penalty_pct"),
+        *_mean_parts("estimated_range_km"),
+        F.count_if(F.col("efficiency_penalty_pct") >= M.HIGH_PENALTY_PCT).alias("high_penalty_vehicles"),
+    )
+    return agg.select(
+        "model", "region", "vehicles",
+        _mean("observed_efficiency_kwh_per_100km", 2).alias("avg_observed_efficiency_kwh_per_100km"),
+        _mean("efficiency_penalty_pct", 2).alias("avg_efficiency_penalty_pct"),
+        _mean("estimated_range_km", 1).alias("avg_estimated_range_km"),
+        "high_penalty_vehicles",
+    )

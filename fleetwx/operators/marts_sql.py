@@ -5,7 +5,7 @@ division, rounded half away from zero.
 """
 
 from fleetwx.operators.join_sql import JOINED_CTE
-from fleetwx.operators.staging_sql import STAGE_WEATHER_CTE
+from fleetwx.operators.staging_sql import STAGE_FLEET_CTE, STAGE_WEATHER_CTE
 
 _FACT_COLUMNS = """vehicle_id, model, region, city, operating_date, temperature_c, temperature_band,
   weather_description, wind_speed_kph, humidity_pct, precipitation_mm, battery_kwh,
@@ -70,3 +70,13 @@ SELECT lower(city) AS city_key, weather_date, count(*) AS observations,
 FROM stage_weather WHERE city IS NOT NULL AND weather_date IS NOT NULL
 GROUP BY lower(city), weather_date
 """
+
+# Exact mean efficiency metrics per vehicle model and business region.
+MODEL_REGION_EFFICIENCY_SQL = "WITH " + STAGE_FLEET_CTE + """
+SELECT model, region, count(*) AS vehicles,
+  """ + _rounded_mean("sum(CAST(observed_efficiency_kwh_per_100km * 100 AS BIGINT))", "count(observed_efficiency_kwh_per_100km)", "0.01", "DECIMAL(38,2)") + """ AS avg_observed_efficiency_kwh_per_100km,
+  """ + _rounded_mean("sum(CAST(efficiency_penalty_pct * 100 AS BIGINT))", "count(efficiency_penalty_pct)", "0.01", "DECIMAL(38,2)") + """ AS avg_efficiency_penalty_pct,
+  """ + _rounded_mean("sum(CAST(estimated_range_km * 10 AS BIGINT))", "count(estimated_range_km)", "0.1", "DECIMAL(38,1)") + """ AS avg_estimated_range_km,
+  CAST(count(*) FILTER (WHERE efficiency_penalty_pct >= 25) AS BIGINT) AS high_penalty_vehicles
+FROM stage_fleet GROUP BY model, region
+"""

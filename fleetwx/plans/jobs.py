@@ -169,6 +169,19 @@ def city_day_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def city_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched vehicles per city text, and how many would match after trimming or normalising."""
+    _prepare(spark)
+    fleet, weather = _staged(spark, data_dir)
+    return joins.city_match_diagnostics(fleet, weather)
+
+
+def model_region_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean efficiency metrics per vehicle model and business region."""
+    _prepare(spark)
+    return marts.model_region_efficiency(staging.stage_fleet(_fleet(spark, data_dir)))
+
+
 # -- checks --------------------------------------------------------------------
 def _single_check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     _prepare(spark)

@@ -29,6 +29,8 @@ CASES = {
     "not_null_violations": quality_sql.NOT_NULL_VIOLATIONS_SQL,
     "source_freshness": quality_sql.SOURCE_FRESHNESS_SQL,
     "quality_status_latest": quality_sql.QUALITY_STATUS_LATEST_SQL,
+    "city_match_diagnostics": join_sql.CITY_MATCH_DIAGNOSTICS_SQL,
+    "model_region_efficiency": marts_sql.MODEL_REGION_EFFICIENCY_SQL,
 }
 
 
