@@ -380,7 +380,6 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     _prepare(spark)
     wh = store_warehouse(spark, data_dir, "create_layers")
     wh.create_layers()
-    wh.create_layers()
     frames = []
     for name, (layer, kind, schema) in RAW_TABLES.items():
         rows = wh.read(layer, name, schema).agg(F.count(F.lit(1)).alias("rows"))
