@@ -187,11 +187,19 @@ def unique_values_repeated(df: DataFrame, relation: str, column: str) -> DataFra
 
 
 def column_tests(not_null: list[tuple[str, DataFrame, str]], unique: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Declared column tests: null rows for not_null, repeated distinct values for unique."""
+    """Declared column tests: null rows for not_null, repeated distinct values for unique.
+
+    Not-null tests of one relation share one aggregate.  A column with both
+    tests is counted once, grouped by value: the null group gives the not-null
+    result and the repeated values the unique result, so an expensive column
+    (a computed digest) is evaluated once.
+    """
+    both = {(rel, col) for rel, _, col in unique} & {(rel, col) for rel, _, col in not_null}
     frames = []
     by_relation: dict[str, tuple[DataFrame, list[str]]] = {}
     for relation, df, column in not_null:
-        by_relation.setdefault(relation, (df, []))[1].append(column)
+        if (relation, column) not in both:
+            by_relation.setdefault(relation, (df, []))[1].append(column)
     for relation, (df, columns) in by_relation.items():
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
         rows = F.array(
@@ -203,13 +211,20 @@ def column_tests(not_null: list[tuple[str, DataFrame, str]], unique: list[tuple[
         )
         frames.append(counts.select(F.inline(rows)))
     for relation, df, column in unique:
-        repeated = unique_values_repeated(df, relation, column)
-        frames.append(
-            repeated.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(relation).alias("relation"), F.lit(column).alias("column_name"),
-                F.lit("unique").alias("test"), F.col("failures").cast("long").alias("failures"),
-            )
+        grouped = df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+        summary = grouped.agg(
+            F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_rows"))), F.lit(0)).alias("_nulls"),
+            F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1)).alias("_repeated"),
+        )
+        tests = [("unique", "_repeated")] + ([("not_null", "_nulls")] if (relation, column) in both else [])
+        rows = F.array(
+            *[
+                F.struct(F.lit(relation).alias("relation"), F.lit(column).alias("column_name"),
+                         F.lit(test).alias("test"), F.col(value).cast("long").alias("failures"))
+                for test, value in tests
+            ]
         )
+        frames.append(summary.select(F.inline(rows)))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
