@@ -18,7 +18,14 @@ from pyspark.sql import types as T
 
 from fleetwx.operators import ingest, marts, quality, staging
 from fleetwx.operators import join as joins
-from fleetwx.schemas import FLEET_VEHICLES, QUALITY_RESULTS, SIGNAL_SCHEMA, WEATHER_RESPONSES, WEATHER_STORE
+from fleetwx.schemas import (
+    FLEET_VEHICLES,
+    QUALITY_RESULTS,
+    SIGNAL_SCHEMA,
+    STAGE_WEATHER_COLUMNS,
+    WEATHER_RESPONSES,
+    WEATHER_STORE,
+)
 from fleetwx.sources import fleet_json, landing
 from fleetwx.sources.warehouse import Warehouse
 
@@ -26,6 +33,21 @@ WEATHER = ("raw", "weather_api_responses")
 FLEET = ("raw", "ev_fleet_records")
 AUDIT = ("validation", "data_quality_results")
 CLEAN_WEATHER = ("clean", "stg_weather_data")
+CLEAN_WEATHER_PROGRESS = ("clean", "stg_weather_data_progress")
+_PROGRESS = T.StructType([T.StructField("last_segment", T.LongType(), True)])
+_CLEAN_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()), T.StructField("source", T.StringType()),
+        T.StructField("location_query", T.StringType()), T.StructField("city", T.StringType()),
+        T.StructField("country", T.StringType()), T.StructField("state_or_region", T.StringType()),
+        T.StructField("weather_time_local", T.TimestampNTZType()), T.StructField("weather_date", T.DateType()),
+        T.StructField("utc_offset_hours", T.DecimalType(18, 6)), T.StructField("temperature_c", T.DecimalType(18, 6)),
+        T.StructField("weather_description", T.StringType()), T.StructField("wind_speed_kph", T.DecimalType(18, 6)),
+        T.StructField("humidity_pct", T.DecimalType(18, 6)), T.StructField("precipitation_mm", T.DecimalType(18, 6)),
+        T.StructField("fetched_at", T.TimestampType()), T.StructField("temperature_band", T.StringType()),
+        T.StructField("localtime_text", T.StringType()),
+    ]
+)
 FACT = ("analytics", "fct_ev_environmental_performance")
 SUMMARY = ("analytics", "mart_region_environment_summary")
 SIGNALS = ("analytics", "mart_charging_planning_signals")
@@ -187,16 +209,46 @@ class Models:
     signals: DataFrame
 
 
+def refresh_clean_weather(wh: Warehouse) -> DataFrame:
+    """The clean weather model, maintained incrementally across runs of one warehouse.
+
+    The first build reads the whole store.  Later builds fold only the store
+    segments appended since the last build into the previous model (keeping
+    the newest row per group is associative), so a daily run parses one day
+    of payloads instead of the whole history.  The model keeps
+    ``localtime_text`` for the next merge; a progress row records the last
+    folded segment.  Folding a segment twice (after a crash between the two
+    writes) gives the same model.
+    """
+    segments = wh.segments(*WEATHER)
+    last = segments[-1][0] if segments else 0
+    previous = None
+    done = 0
+    if wh.versions(*CLEAN_WEATHER) and wh.versions(*CLEAN_WEATHER_PROGRESS):
+        done = wh.read(*CLEAN_WEATHER_PROGRESS, _PROGRESS).first()[0]
+        previous = wh.read(*CLEAN_WEATHER, _CLEAN_SCHEMA)
+    if previous is None:
+        store = wh.read(*WEATHER, WEATHER_STORE).drop("payload_hash")
+        model = staging.stage_from_typed(staging.parse_weather_with_local_text(store))
+    else:
+        new_paths = [path for number, path in segments if number > done]
+        if not new_paths:
+            return previous
+        appended = wh.spark.read.schema(WEATHER_STORE).parquet(*new_paths).drop("payload_hash")
+        model = staging.merge_stage_weather(previous, appended)
+    model = wh.replace(*CLEAN_WEATHER, model.select(*_CLEAN_SCHEMA.fieldNames()), _CLEAN_SCHEMA)
+    wh.replace(*CLEAN_WEATHER_PROGRESS, wh.spark.createDataFrame([(last,)], _PROGRESS), _PROGRESS)
+    return model
+
+
 def build_models(wh: Warehouse) -> Models:
     """Register the three clean views, then publish the fact and both marts as new versions.
 
-    The clean weather model is also written once (the join reads it several
-    times), and each mart reads the published table before it, so nothing is
-    computed twice.
+    The clean weather model is a written table, refreshed incrementally (the
+    join reads it several times), and each mart reads the published table
+    before it, so nothing is computed twice.
     """
-    weather_stage = wh.replace(
-        *CLEAN_WEATHER, staging.stage_weather(wh.read(*WEATHER, WEATHER_STORE).drop("payload_hash"))
-    )
+    weather_stage = refresh_clean_weather(wh).select(*STAGE_WEATHER_COLUMNS)
     fleet_stage = staging.stage_fleet(wh.read(*FLEET, FLEET_VEHICLES))
     joined = joins.join_fleet_weather(fleet_stage, weather_stage)
     weather_stage.createOrReplaceTempView("clean_stg_weather_data")

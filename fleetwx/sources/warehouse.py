@@ -167,6 +167,11 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def segments(self, layer: str, name: str) -> list[tuple[int, str]]:
+        """Committed numbered segments of a log table, oldest first: (number, path)."""
+        entries = self._committed_entries(self.table_path(layer, name), "s")
+        return [(int(number), path) for number, path in entries]
+
     def versions(self, layer: str, name: str) -> int:
         """How many committed snapshot versions the table has."""
         return len(self._committed_entries(self.table_path(layer, name), "v"))
