@@ -8,15 +8,18 @@ rows are the published ones.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwx import session
 from fleetwx.operators import join as joins
 from fleetwx.operators import ingest, marts, quality, staging
-from fleetwx.plans import pipeline
+from fleetwx.plans import backfill, pipeline
 from fleetwx.schemas import SIGNAL_SCHEMA, WEATHER_STORE
 from fleetwx.sources import fleet_json, landing
-from fleetwx.sources.tables import read_input
+from fleetwx.sources.tables import input_path, read_input
 from fleetwx.sources.warehouse import RAW_TABLES, Warehouse
 
 
@@ -247,8 +250,6 @@ def quality_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- landing and loads ---------------------------------------------------------
 def _bases(data_dir: str) -> dict[str, str]:
-    from fleetwx.sources.tables import input_path
-
     return {
         "weather_api_responses": input_path(data_dir, "weather_responses"),
         "ev_fleet_records": input_path(data_dir, "fleet_vehicles"),
@@ -375,8 +376,6 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four layers and the typed raw and audit tables; lists each table with its rows."""
-    from pyspark.sql import functions as F
-
     _prepare(spark)
     wh = store_warehouse(spark, data_dir, "create_layers")
     wh.create_layers()
@@ -405,10 +404,6 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charging signals each run day from 2026-06-25 to 2026-07-05 would have published."""
-    from datetime import date
-
-    from fleetwx.plans import backfill
-
     _prepare(spark)
     wh = store_warehouse(spark, data_dir, "backfill_daily_signals")
     return backfill.backfill_daily_signals(
