@@ -58,6 +58,14 @@ class Words(NamedTuple):
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def take(self, at: np.ndarray) -> pa.Array:
+        """The bytes of the words at these indexes."""
+        size = self.end[at] - self.start[at]
+        offsets = np.concatenate([[0], np.cumsum(size)])
+        source = np.repeat(self.start[at] - offsets[:-1], size) + np.arange(offsets[-1])
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(self.data[source])]
+        return pa.Array.from_buffers(pa.binary(), len(at), buffers)
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each begins; a null is an empty text."""
