@@ -141,7 +141,7 @@ def fit(labelled: DataFrame, per_language: int = 500, slices: int = 4) -> Networ
     return train(windows[enough], labels[enough], languages)
 
 
-def _predict(network: Network):
+def _predict(network: Network, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [_pairs(f) for f in network.filters]
         names = np.array([*network.languages, UNKNOWN])
@@ -158,19 +158,15 @@ def _predict(network: Network):
                 best = np.where(lettered, total.argmax(axis=1), len(names) - 1)
                 score = np.clip(total[np.arange(len(part)), best], 0, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in part.schema.names if c != "text"), pa.array(names[best], pa.string()), pa.array(score)],
-                    [*(c for c in part.schema.names if c != "text"), "lang_pred", "score"])
+                    [*(part.column(c) for c in keep), pa.array(names[best], pa.string()), pa.array(score)], [*keep, "lang_pred", "score"])
     return run
 
 
-def identify(docs: DataFrame, network: Network, *keep: str | Column) -> DataFrame:
-    """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` (0 to 1).
-
-    ``keep`` must not name a column ``text``, ``lang_pred`` or ``score``.
-    """
-    kept = docs.select(*keep)
-    rows = docs.select(*keep, F.col("text"))
+def identify(docs: DataFrame, network: Network, keep: list[str | Column]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` (0 to 1), which replace columns of these names."""
+    kept = docs.select(*keep).drop("lang_pred", "score")
     if not network.languages:
         return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return rows.mapInArrow(_predict(network), f"{columns}, lang_pred string, score double")
+    rows = kept if "text" in kept.columns else docs.select(*keep, "text").drop("lang_pred", "score")
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema)
+    return rows.mapInArrow(_predict(network, kept.columns), f"{kinds}lang_pred string, score double")

@@ -12,7 +12,7 @@ def test_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     network = language.fit(docs.where(~held))
-    got = language.identify(docs.where(held & F.col("lang").isNotNull()), network, "doc_id", "lang").toPandas()
+    got = language.identify(docs.where(held & F.col("lang").isNotNull()), network, ["doc_id", "lang"]).toPandas()
     assert len(got) > 250 and (got.lang == got.lang_pred).mean() > 0.97
     assert got.score.between(0, 1).all()
 
@@ -21,13 +21,13 @@ def test_odd_texts(spark):
     rows = [(1, "the house and the garden " * 9, "en"), (2, "das Haus und der Garten " * 9, "de"), (3, None, "en"), (4, "12 %% _ 7", "en"),
             (5, "", None), (None, "the house", None), (1, "the house and the garden " * 9, "en"), (6, "the house and the garden " * 20000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    got = {(r.doc_id, r.lang_pred) for r in language.identify(docs, language.fit(docs), "doc_id").collect()}
+    got = {(r.doc_id, r.lang_pred) for r in language.identify(docs, language.fit(docs), ["doc_id"]).collect()}
     assert got == {(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (None, "en"), (6, "en")}
 
 
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string")
-    assert [tuple(r) for r in language.identify(docs, language.fit(docs), "doc_id").collect()] == [(1, "und", 0.0)]
+    assert [tuple(r) for r in language.identify(docs, language.fit(docs), ["doc_id"]).collect()] == [(1, "und", 0.0)]
 
 
 def test_pair_tables_give_the_filters_responses():
