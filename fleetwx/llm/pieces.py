@@ -46,7 +46,7 @@ def double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     size = 4 * sum(map(len, keys)) + 70_000
     base, check, value, free = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32), np.ones(size, bool)
     check[0], free[0] = 0, False
-    first_free, recent, width = 1, 1, 512
+    first_free, recent, width = 256, 1, 512
     waiting = [(0, 0, len(keys), 0)]  # state, range of keys, depth
     while waiting:
         state, begin, end, depth = waiting.pop()
@@ -55,19 +55,21 @@ def double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             begin += 1
         if begin == end:
             continue
-        letters = np.array([k[depth] for k in keys[begin:end]])
-        children, first = np.unique(letters, return_index=True)
-        if len(children) == 1:  # fills the gaps that larger families leave
-            first_free += int(free[first_free : first_free + 70_000].argmax())
-        at = max(1, (first_free if len(children) == 1 else recent) - int(children[0]))
+        letter = keys[begin][depth]
+        if letter == keys[end - 1][depth] and first_free > letter:  # one child, which fills a gap that families leave
+            first_free += int(free[first_free:].argmax())
+            base[state], check[first_free], free[first_free] = first_free - letter, state, False
+            waiting.append((first_free, begin, end, depth + 1))
+            continue
+        children, first = np.unique([k[depth] for k in keys[begin:end]], return_index=True)
+        at = recent
         while True:  # the first place where all children fit, looked for among many places at once
             fits = np.logical_and.reduce([free[at + c : at + c + width] for c in children])
             if fits.any():
                 break
             at += width
         at += int(fits.argmax())
-        if len(children) > 1:
-            recent = max(recent, at)
+        recent = at
         base[state] = at
         check[at + children], free[at + children] = state, False
         bounds = [*(begin + first).tolist(), end]
