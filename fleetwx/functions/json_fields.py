@@ -10,9 +10,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Follows a text inside an array, to tell where the text's first value ends.
+_END = "end of the text"
+
+
 def parse(text: Column) -> Column:
-    """JSON text to a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to a variant; null when the text is not exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows, so the
+    text is parsed as the first of two array elements: any text after its value
+    moves, hides or breaks the second one.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def text_at(v: Column, path: str) -> Column:
@@ -25,11 +36,6 @@ def has_key(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant").isNotNull()
 
 
-def json_type(v: Column, path: str = "$") -> Column:
-    """The JSON type at ``path`` as Spark names it (OBJECT<...>, ARRAY<...>, BOOLEAN, BIGINT, ...)."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
-
 def is_object(v: Column) -> Column:
     """True when the variant is a JSON object (false for null)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

@@ -29,7 +29,9 @@ def with_payload_hash(store: DataFrame) -> DataFrame:
     """Store rows with ``payload_hash``, computing it only where the row lacks one."""
     if "payload_hash" not in store.columns:
         store = store.withColumn("payload_hash", F.lit(None).cast("string"))
-    return store.withColumn("payload_hash", F.coalesce(F.col("payload_hash"), payload_hash(F.col("payload"))))
+    # The digest runs in Python on every row, so rows that have one send it no payload.
+    missing = F.when(F.col("payload_hash").isNull(), F.col("payload"))
+    return store.withColumn("payload_hash", F.coalesce(F.col("payload_hash"), payload_hash(missing)))
 
 
 def stored_payload_hashes(store: DataFrame) -> DataFrame:
@@ -53,8 +55,10 @@ def new_payloads(accepted: DataFrame, stored_hashes: DataFrame) -> DataFrame:
     the stored digest column.  The stored digests are first narrowed to those
     the batch holds (a semi join whose build side is the batch, usually small
     enough to broadcast), so the store is scanned once and never shuffled.
-    First arrival is the least (landed_at, fetched_at, fetch_id).
+    First arrival is the least (landed_at, fetched_at, fetch_id).  A body without
+    a digest could never be recognised when it comes again, so it is not stored.
     """
+    accepted = accepted.where(F.col("payload_hash").isNotNull())
     batch_hashes = accepted.select("payload_hash").distinct()
     seen = stored_hashes.select("payload_hash").join(batch_hashes, "payload_hash", "left_semi").distinct()
     unseen = accepted.join(seen, "payload_hash", "left_anti")

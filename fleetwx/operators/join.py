@@ -1,13 +1,10 @@
 """Vehicles joined to the weather of their city on their operating day.
 
 The join key is the lower-cased city and the local day.  One city can hold a
-large share of all observations (a location polled every few minutes), so the
-join splits hot keys: the weather rows of a hot key are spread over several
-salt buckets and the vehicles of that key are copied once per bucket.  Which
-keys are hot is learnt from a per-key count whose kept part has a fixed upper
-size, so broadcasting it is safe at any scale.  Keys that are not hot take the
-plain shuffle path, where adaptive execution still splits skewed vehicle
-partitions.
+large share of all observations (a location polled every few minutes) and of all
+vehicles.  The matches are an inner join, of which adaptive execution splits the
+skewed partitions of both sides; vehicles without a match are found against the
+distinct keys of the weather and added.
 """
 
 from __future__ import annotations
@@ -20,32 +17,10 @@ from fleetwx.functions.text import city_key, strip_white_space
 from fleetwx.functions.unicode import nfc
 from fleetwx.schemas import JOINED_COLUMNS, JOINED_WEATHER_COLUMNS
 
-# A key with more weather rows than this is split across salt buckets of
-# about this many rows each.
-HOT_KEY_ROWS = 200_000
-# At most this many hot keys are split (the largest ones); the broadcast list
-# of hot keys can therefore never exceed this many rows.
-MAX_HOT_KEYS = 10_000
-# Upper bound on buckets per key, bounding the copies of each vehicle.
-MAX_SALT_BUCKETS = 256
-
 _KEY = ["_city_key", "_day"]
 
 
-def _hot_keys(weather_keys: DataFrame, hot_key_rows: int, max_hot_keys: int, max_buckets: int) -> DataFrame:
-    counts = weather_keys.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > hot_key_rows).orderBy(F.col("_rows").desc()).limit(max_hot_keys)
-    buckets = F.least(F.ceil(F.col("_rows") / F.lit(hot_key_rows)), F.lit(max_buckets)).cast("int")
-    return hot.select(*_KEY, buckets.alias("_buckets"))
-
-
-def join_fleet_weather(
-    fleet_stage: DataFrame,
-    weather_stage: DataFrame,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    max_buckets: int = MAX_SALT_BUCKETS,
-) -> DataFrame:
+def join_fleet_weather(fleet_stage: DataFrame, weather_stage: DataFrame) -> DataFrame:
     """Left join of staged vehicles to staged weather on lower(city) and day, with the risk label.
 
     k matching observations give k rows; a vehicle without weather keeps one
@@ -53,33 +28,11 @@ def join_fleet_weather(
     """
     fleet = fleet_stage.withColumns({"_city_key": city_key(F.col("city")), "_day": F.col("operating_date")})
     weather = weather_stage.where(F.col("city").isNotNull() & F.col("weather_date").isNotNull()).select(
-        city_key(F.col("city")).alias("_city_key"),
-        F.col("weather_date").alias("_day"),
-        F.col("id").alias("_weather_id"),
-        *JOINED_WEATHER_COLUMNS,
+        city_key(F.col("city")).alias("_city_key"), F.col("weather_date").alias("_day"), *JOINED_WEATHER_COLUMNS
     )
-    hot = F.broadcast(_hot_keys(weather.select(*_KEY), hot_key_rows, max_hot_keys, max_buckets))
-
-    weather = weather.join(hot, _KEY, "left").withColumn(
-        "_salt",
-        F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.col("_weather_id")), F.col("_buckets")).cast("int")
-        ),
-    ).drop("_buckets")
-    fleet = fleet.join(hot, _KEY, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col("_buckets") - 1)
-            )
-        ),
-    )
-
-    joined = fleet.join(weather, _KEY + ["_salt"], "left")
-    # A hot key has weather on that day by definition, so a vehicle copy whose
-    # bucket happens to be empty is dropped; the vehicle matches other buckets.
-    joined = joined.where(F.col("_buckets").isNull() | F.col("_weather_id").isNotNull())
-    return joined.withColumn(
+    matched = fleet.join(weather, _KEY)
+    unmatched = fleet.join(weather.select(*_KEY).distinct(), _KEY, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True).withColumn(
         "operational_risk_label",
         M.risk_label(F.col("temperature_c"), F.col("efficiency_penalty_pct")),
     ).select(*JOINED_COLUMNS)

@@ -69,7 +69,7 @@ def approx_region_summary(fact: DataFrame, relative_error: float = 0.01) -> Data
     approx = _summary(fact, F.approx_count_distinct("vehicle_id", relative_error))
     small = approx.where(F.col("vehicle_count") <= 200).select(*GROUP)
     exact = (
-        fact.join(small, GROUP, "left_semi")
+        fact.join(small, [fact[g].eqNullSafe(small[g]) for g in GROUP], "left_semi")
         .groupBy(*GROUP)
         .agg(F.count_distinct("vehicle_id").alias("_exact"))
     )

@@ -43,8 +43,8 @@ def run_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 def clean_weather(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """The clean weather model written once to a run folder and read back.
 
-    The join and the reports read the clean model several times (the hot-key
-    count, the join itself, distinct keys); reading a narrow written table is
+    The join and the reports read the clean model several times (the join
+    itself, its distinct keys); reading a narrow written table is
     far cheaper than parsing every stored payload again for each use, and it
     cuts the lineage so a lost executor does not redo the parse.
     """
@@ -375,9 +375,9 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the four layers and the typed raw and audit tables; lists each table with its rows."""
+    """Create the four layers and the typed, empty raw and audit tables; lists each table with its rows."""
     _prepare(spark)
-    wh = store_warehouse(spark, data_dir, "create_layers")
+    wh = run_warehouse(spark, "create_layers")
     wh.create_layers()
     frames = []
     for name, (layer, kind, schema) in RAW_TABLES.items():

@@ -34,6 +34,8 @@ class HttpTransport:
     """GET ``<endpoint>?access_key=<key>&query=<location>`` and return the body text."""
 
     def __init__(self, endpoint: str, access_key: str, timeout: float = DEFAULT_TIMEOUT_SECONDS):
+        if not access_key.strip():
+            raise ValueError("the weather API needs an access key")
         self.endpoint = endpoint
         self.access_key = access_key
         self.timeout = timeout

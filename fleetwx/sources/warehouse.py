@@ -70,7 +70,7 @@ class Warehouse:
                 marker_fs, marker = self._fs_path(os.path.join(child, "_SUCCESS"))
                 if marker_fs.exists(marker):
                     found.append((match.group(2), child))
-        return sorted(found)
+        return sorted(found, key=lambda entry: (int(entry[0]) if entry[0].isdigit() else 0, entry[0]))
 
     def _next_number(self, folder: str, prefix: str) -> int:
         fs, jpath = self._fs_path(folder)
@@ -113,10 +113,8 @@ class Warehouse:
         snapshots = self._committed_entries(folder, "v")
         if snapshots:
             return self.spark.read.schema(schema).parquet(snapshots[-1][1])
-        keyed = {}
-        for name, path in self._committed_entries(folder, "k"):
-            keyed.setdefault(name.rsplit("~", 1)[0], path)
-        paths = [path for _, path in self._committed_entries(folder, "s")] + list(keyed.values())
+        paths = [path for _, path in self._committed_entries(folder, "s")]
+        paths += self.keyed_segments(layer, name).values()
         base = self.bases.get(name) if include_base else None
         frames = []
         if base is not None:
@@ -172,6 +170,13 @@ class Warehouse:
         entries = self._committed_entries(self.table_path(layer, name), "s")
         return [(int(number), path) for number, path in entries]
 
+    def keyed_segments(self, layer: str, name: str) -> dict[str, str]:
+        """Committed keyed segments of a log table: path by key."""
+        segments: dict[str, str] = {}
+        for entry, path in self._committed_entries(self.table_path(layer, name), "k"):
+            segments.setdefault(entry.rsplit("~", 1)[0], path)
+        return segments
+
     def versions(self, layer: str, name: str) -> int:
         """How many committed snapshot versions the table has."""
         return len(self._committed_entries(self.table_path(layer, name), "v"))

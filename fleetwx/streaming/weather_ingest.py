@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetwx.operators import ingest
 from fleetwx.plans.pipeline import WEATHER, RejectedEnvelopes, WeatherLoad, stored_hashes
@@ -63,13 +63,19 @@ def ingest_weather_stream(
 ) -> StreamReport:
     """Ingest every landed response file not yet processed, then stop.
 
-    Raises ``RejectedEnvelopes`` after the stream ends if any processed batch
-    held error envelopes; the stored rows stay.
+    Raises ``RejectedEnvelopes`` after the stream ends if a batch of this run
+    held error envelopes; the stored rows stay.  Envelopes of earlier runs were
+    reported then and do not count again.
     """
+    before = {table: set(wh.keyed_segments(*table)) for table in (REJECTIONS, QUARANTINE)}
     stream = file_stream(spark, landing_path, WEATHER_FETCHES, files_per_batch)
     run_available(each_batch(stream, _apply(wh, name)), checkpoint, name)
-    rejected = wh.read(*REJECTIONS, WEATHER_REJECTIONS).select("fetch_id").distinct().count()
-    quarantined = wh.read(*QUARANTINE, WEATHER_QUARANTINE).select("fetch_id").distinct().count()
+
+    def added(table: tuple[str, str], schema: StructType) -> int:
+        paths = [path for key, path in wh.keyed_segments(*table).items() if key not in before[table]]
+        return spark.read.schema(schema).parquet(*paths).select("fetch_id").distinct().count() if paths else 0
+
+    rejected, quarantined = added(REJECTIONS, WEATHER_REJECTIONS), added(QUARANTINE, WEATHER_QUARANTINE)
     report = StreamReport(wh.read(*WEATHER, WEATHER_STORE), rejected, quarantined)
     if rejected and fail_on_rejections:
         raise RejectedEnvelopes(

@@ -11,8 +11,8 @@ from fleetwx import schemas
 T0 = datetime(2026, 7, 26, 12, 0, tzinfo=timezone.utc)
 
 
-def payload(city="Austin", localtime="2026-07-26 12:00:00", temperature=24, description="Sunny", wind=12,
-            humidity=72, precip=0, utc_offset="-6.0", country="Testland", region="Central", **extra) -> str:
+def payload(city="Marlow", localtime="2026-07-26 09:15:00", temperature=21, description="Haze", wind=7,
+            humidity=58, precip=1, utc_offset="2.0", country="Testland", region="Central", **extra) -> str:
     body = {
         "location": {"name": city, "country": country, "region": region, "localtime": localtime,
                      "utc_offset": utc_offset},
@@ -29,7 +29,7 @@ def weather_df(spark, rows):
     return spark.createDataFrame(data, schemas.WEATHER_RESPONSES)
 
 
-def vehicle(vehicle_id, city="Austin", rated="20.00", observed="20.00", battery="60.00", region="South",
+def vehicle(vehicle_id, city="Marlow", rated="20.00", observed="20.00", battery="60.00", region="South",
             model="Van", operating_date=date(2026, 7, 26), odometer="1000.00"):
     return (vehicle_id, model, region, city, Decimal(battery), Decimal(rated), Decimal(observed), Decimal(odometer),
             operating_date, json.dumps({"vehicle_id": vehicle_id}), T0)
@@ -50,7 +50,7 @@ def files_df(spark, rows):
 
 
 def record(vehicle_id, **overrides) -> dict:
-    rec = {"vehicle_id": vehicle_id, "model": "Van", "region": "South", "city": "Austin", "battery_kwh": 60.0,
+    rec = {"vehicle_id": vehicle_id, "model": "Van", "region": "South", "city": "Marlow", "battery_kwh": 60.0,
            "rated_efficiency_kwh_per_100km": 20.0, "observed_efficiency_kwh_per_100km": 22.0,
            "odometer_km": 1000.0, "operating_date": "2026-07-26"}
     rec.update(overrides)

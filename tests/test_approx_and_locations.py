@@ -42,13 +42,13 @@ def test_approx_summary_large_group(spark):
 
 def test_location_cleaning_unicode_white_space(spark):
     # Made-up configured locations with assorted white space.
-    rows = [(1, " Austin ", datetime(2026, 1, 2)), (2, "Austin", datetime(2026, 1, 1)),
-            (3, "\nAustin\t", datetime(2026, 1, 3)), (4, "　", datetime(2026, 1, 4)),
-            (5, "Saint  John", datetime(2026, 1, 5)), (6, "​Austin", datetime(2026, 1, 6))]
+    rows = [(1, " Marlow ", datetime(2026, 1, 2)), (2, "Marlow", datetime(2026, 1, 1)),
+            (3, "\nMarlow\t", datetime(2026, 1, 3)), (4, "　", datetime(2026, 1, 4)),
+            (5, "Saint  John", datetime(2026, 1, 5)), (6, "​Marlow", datetime(2026, 1, 6))]
     locations = spark.createDataFrame(rows, schemas.LOCATIONS)
     got = {r.location_query: (r.location_count, r.first_added_at) for r in landing.clean_locations(locations).collect()}
     assert got == {
-        "Austin": (3, datetime(2026, 1, 1)),
+        "Marlow": (3, datetime(2026, 1, 1)),
         "Saint  John": (1, datetime(2026, 1, 5)),
-        "​Austin": (1, datetime(2026, 1, 6)),
+        "​Marlow": (1, datetime(2026, 1, 6)),
     }

@@ -14,11 +14,11 @@ from tests.builders import fetches_df, files_df, fleet_df, payload, record, vehi
 def test_fetch_once_per_clean_query(spark):
     # Made-up locations, including blanks, padding and a repeated query.
     locations = spark.createDataFrame(
-        [(1, " Austin ", datetime(2026, 1, 1)), (2, "Austin", datetime(2026, 1, 2)), (3, "\t", datetime(2026, 1, 3)),
+        [(1, " Marlow ", datetime(2026, 1, 1)), (2, "Marlow", datetime(2026, 1, 2)), (3, "\t", datetime(2026, 1, 3)),
          (4, "Detroit", datetime(2026, 1, 4)), (5, "broken", datetime(2026, 1, 5)), (6, "austin", datetime(2026, 1, 6))],
         schemas.LOCATIONS,
     )
-    bodies = {"Austin": payload("Austin"), "Detroit": payload("Detroit"), "austin": payload("austin")}
+    bodies = {"Marlow": payload("Marlow"), "Detroit": payload("Detroit"), "austin": payload("austin")}
 
     def transport(query):
         if query not in bodies:
@@ -26,12 +26,12 @@ def test_fetch_once_per_clean_query(spark):
         return bodies[query]
 
     fetched = {r.location_query: r for r in http.fetch_weather(locations, transport, tasks=3).collect()}
-    assert set(fetched) == {"Austin", "Detroit", "broken", "austin"}
-    assert fetched["Detroit"].body == bodies["Detroit"] and fetched["Austin"].fetched_at is not None
+    assert set(fetched) == {"Marlow", "Detroit", "broken", "austin"}
+    assert fetched["Detroit"].body == bodies["Detroit"] and fetched["Marlow"].fetched_at is not None
     failed = json.loads(fetched["broken"].body)
     assert failed["success"] is False and "broken" not in fetched["broken"].body
     counts = {r.location_query: r.location_count for r in landing.clean_locations(locations).collect()}
-    assert counts == {"Austin": 2, "Detroit": 1, "broken": 1, "austin": 1}
+    assert counts == {"Marlow": 2, "Detroit": 1, "broken": 1, "austin": 1}
 
 
 def test_backfill_sees_only_what_landed_by_each_cutoff(spark, scratch_dir):
@@ -39,13 +39,13 @@ def test_backfill_sees_only_what_landed_by_each_cutoff(spark, scratch_dir):
     cutoff1 = datetime(2026, 7, 26, 6, tzinfo=timezone.utc)
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), bases={})
     wh.create_layers()
-    wh.replace("raw", "ev_fleet_records", fleet_df(spark, [vehicle("v1", "Austin", observed="21.00")]))
+    wh.replace("raw", "ev_fleet_records", fleet_df(spark, [vehicle("v1", "Marlow", observed="21.00")]))
     fetches = fetches_df(spark, [
-        (1, "Austin", payload("Austin", temperature=-5), cutoff1 - timedelta(hours=5), cutoff1 - timedelta(hours=1)),
-        (2, "Austin", payload("Austin", localtime="2026-07-26 13:00", temperature=40), cutoff1, cutoff1 + timedelta(hours=2)),
+        (1, "Marlow", payload("Marlow", temperature=-5), cutoff1 - timedelta(hours=5), cutoff1 - timedelta(hours=1)),
+        (2, "Marlow", payload("Marlow", localtime="2026-07-26 13:00", temperature=40), cutoff1, cutoff1 + timedelta(hours=2)),
     ])
     files = files_df(spark, [
-        (1, "f", cutoff1 + timedelta(hours=3), json.dumps([record("v1", city="Austin", observed_efficiency_kwh_per_100km=30.0)])),
+        (1, "f", cutoff1 + timedelta(hours=3), json.dumps([record("v1", city="Marlow", observed_efficiency_kwh_per_100km=30.0)])),
     ])
     out = backfill.backfill_daily_signals(wh, fetches, files, day1, day2)
     by_day = {r.run_date: r for r in out.collect()}

@@ -18,10 +18,10 @@ def _full(wh):
 def test_clean_weather_is_refreshed_incrementally(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     wh.create_layers()
-    wh.replace("raw", "ev_fleet_records", fleet_df(spark, [vehicle("v1", "Austin")]))
+    wh.replace("raw", "ev_fleet_records", fleet_df(spark, [vehicle("v1", "Marlow")]))
     hour = timedelta(hours=1)
     first = fetches_df(spark, [
-        (1, "Austin", payload("Austin", localtime="2026-07-26 10:00", temperature=20), T0, T0),
+        (1, "Marlow", payload("Marlow", localtime="2026-07-26 10:00", temperature=20), T0, T0),
         (2, "Detroit", payload("Detroit", localtime="2026-07-26 10:00", temperature=1), T0, T0),
     ])
     pipeline.ingest_weather_batch(wh, first)
@@ -30,8 +30,8 @@ def test_clean_weather_is_refreshed_incrementally(spark, scratch_dir):
 
     # A correction of an existing observation, a new one, and a replay.
     second = fetches_df(spark, [
-        (3, "Austin", payload("Austin", localtime="2026-07-26 10:00", temperature=22), T0 + hour, T0 + hour),
-        (4, "Austin", payload("Austin", localtime="2026-07-26 11:00", temperature=23), T0 + hour, T0 + hour),
+        (3, "Marlow", payload("Marlow", localtime="2026-07-26 10:00", temperature=22), T0 + hour, T0 + hour),
+        (4, "Marlow", payload("Marlow", localtime="2026-07-26 11:00", temperature=23), T0 + hour, T0 + hour),
         (5, "Detroit", payload("Detroit", localtime="2026-07-26 10:00", temperature=1), T0 + hour, T0 + hour),
     ])
     pipeline.ingest_weather_batch(wh, second)
@@ -39,7 +39,7 @@ def test_clean_weather_is_refreshed_incrementally(spark, scratch_dir):
     got = sorted(map(tuple, models.stage_weather.collect()))
     assert got == _full(wh) and len(got) == 3
     temps = {(r.location_query, r.weather_time_local.hour): r.temperature_c for r in models.stage_weather.collect()}
-    assert temps[("Austin", 10)] == 22
+    assert temps[("Marlow", 10)] == 22
 
     # Nothing new: the model is unchanged and no new version is written.
     versions = wh.versions("clean", "stg_weather_data")

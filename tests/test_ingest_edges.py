@@ -32,19 +32,19 @@ def test_only_boolean_false_is_rejected(spark):
 
 
 def test_first_arrival_wins_and_store_replays_are_dropped(spark):
-    body = {"location": {"name": "Austin", "localtime": "2026-07-26 12:00"}, "current": {"temperature": 5}}
-    reordered = json.dumps({"current": {"temperature": 5}, "location": {"localtime": "2026-07-26 12:00", "name": "Austin"}}, indent=2)
+    body = {"location": {"name": "Marlow", "localtime": "2026-07-26 12:00"}, "current": {"temperature": 5}}
+    reordered = json.dumps({"current": {"temperature": 5}, "location": {"localtime": "2026-07-26 12:00", "name": "Marlow"}}, indent=2)
     stored_body = payload("Detroit")
     fetches = fetches_df(spark, [
-        (10, "Austin", json.dumps(body), T0, T0 + timedelta(minutes=5)),
+        (10, "Marlow", json.dumps(body), T0, T0 + timedelta(minutes=5)),
         (11, "Other", reordered, T0 + timedelta(hours=1), T0 + timedelta(hours=1)),
-        (12, "Austin", json.dumps({"location": {"name": "Austin"}, "current": {"temperature": 5.0}}), T0, T0),
+        (12, "Marlow", json.dumps({"location": {"name": "Marlow"}, "current": {"temperature": 5.0}}), T0, T0),
         (13, "Detroit", json.dumps(json.loads(stored_body)), T0, T0),
     ])
     store = weather_df(spark, [(7, "Detroit", stored_body, T0)])
     new = {r.fetch_id: r for r in ingest.append_new_payloads(fetches, store).collect()}
     assert set(new) == {10, 12}
-    assert new[10].location_query == "Austin" and new[10].fetched_at == T0.replace(tzinfo=None)
+    assert new[10].location_query == "Marlow" and new[10].fetched_at == T0.replace(tzinfo=None)
     assert all(r.id > 7 for r in new.values()) and len({r.id for r in new.values()}) == 2
 
 
@@ -52,9 +52,9 @@ def test_batch_load_is_idempotent_and_fails_after_storing(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     wh.create_layers()
     fetches = fetches_df(spark, [
-        (1, "Austin", payload("Austin"), T0, T0),
-        (2, "Austin", json.dumps({"success": False, "error": {"code": 101}}), T0, T0),
-        (3, "Austin", "{broken", T0, T0),
+        (1, "Marlow", payload("Marlow"), T0, T0),
+        (2, "Marlow", json.dumps({"success": False, "error": {"code": 101}}), T0, T0),
+        (3, "Marlow", "{broken", T0, T0),
     ])
     with pytest.raises(pipeline.RejectedEnvelopes) as failure:
         pipeline.ingest_weather_batch(wh, fetches)
@@ -131,7 +131,7 @@ def test_gate_commits_audit_rows_then_fails(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir, bases={})
     wh.create_layers()
     wh.append("raw", "weather_api_responses", ingest.with_payload_hash(
-        weather_df(spark, [(1, "Austin", payload(temperature=61), T0)])).select(*schemas.WEATHER_STORE.fieldNames()))
+        weather_df(spark, [(1, "Marlow", payload(temperature=61), T0)])).select(*schemas.WEATHER_STORE.fieldNames()))
     wh.replace("raw", "ev_fleet_records", fleet_df(spark, [vehicle("v1")]))
     for _ in range(2):
         with pytest.raises(pipeline.QualityGateFailure, match="weather_temperature_in_reasonable_range failed_count=1"):

@@ -30,9 +30,9 @@ def test_fanout_counts_rows_not_vehicles(spark):
 
 
 def test_city_match_folds_case_only(spark):
-    weather = weather_df(spark, [(1, "Austin", payload("Austin"), T0)])
-    fleet = fleet_df(spark, [vehicle("a", "Austin"), vehicle("b", "AUSTIN"), vehicle("c", "Austin "),
-                             vehicle("d", None), vehicle("e", "Austin", operating_date=date(2026, 7, 27))])
+    weather = weather_df(spark, [(1, "Marlow", payload("Marlow"), T0)])
+    fleet = fleet_df(spark, [vehicle("a", "Marlow"), vehicle("b", "MARLOW"), vehicle("c", "Marlow "),
+                             vehicle("d", None), vehicle("e", "Marlow", operating_date=date(2026, 7, 27))])
     fs, ws = staging.stage_fleet(fleet), staging.stage_weather(weather)
     joined = {r.vehicle_id: r for r in joins.join_fleet_weather(fs, ws).collect()}
     assert joined["a"].temperature_c is not None and joined["b"].temperature_c is not None
@@ -45,13 +45,13 @@ def test_city_match_folds_case_only(spark):
 def test_latest_fetch_wins_per_exact_local_time(spark):
     t1 = T0 + timedelta(hours=1)
     weather = weather_df(spark, [
-        (1, "Austin", payload(localtime="2026-07-26 12:00", temperature=20), T0),
-        (2, "Austin", payload(localtime="2026-07-26 12:00", temperature=21), t1),
-        (3, "Austin", payload(localtime="2026-07-26 12:00:00", temperature=22), T0),
+        (1, "Marlow", payload(localtime="2026-07-26 12:00", temperature=20), T0),
+        (2, "Marlow", payload(localtime="2026-07-26 12:00", temperature=21), t1),
+        (3, "Marlow", payload(localtime="2026-07-26 12:00:00", temperature=22), T0),
         (4, "austin", payload(localtime="2026-07-26 12:00", temperature=23), T0),
-        (5, "Austin", payload(localtime="", temperature=24), T0),
-        (6, "Austin", json.dumps({"current": {"temperature": 25}}), T0),
-        (7, "Austin", json.dumps({"current": {"temperature": 26}}), T0),
+        (5, "Marlow", payload(localtime="", temperature=24), T0),
+        (6, "Marlow", json.dumps({"current": {"temperature": 25}}), T0),
+        (7, "Marlow", json.dumps({"current": {"temperature": 26}}), T0),
     ])
     kept = {r.id for r in staging.latest_observation(weather).collect()}
     assert kept == {2, 3, 4, 5, 7}
@@ -84,17 +84,29 @@ def test_unreadable_number_fails_the_job(spark):
         staging.parse_weather(weather).collect()
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_busy_city_is_split_and_loses_no_match(spark):
     rows = [(i, "Harrow Vale", payload("Harrow Vale", localtime=f"2026-07-26 {i % 24:02d}:{i % 60:02d}",
                                        temperature=i % 40 - 10), T0) for i in range(1, 301)]
-    rows += [(1000 + i, "Austin", payload("Austin", localtime=f"2026-07-26 {i:02d}:00"), T0) for i in range(3)]
+    rows += [(1000 + i, "Marlow", payload("Marlow", localtime=f"2026-07-26 {i:02d}:00"), T0) for i in range(3)]
     weather = staging.stage_weather(weather_df(spark, rows))
     fleet = staging.stage_fleet(fleet_df(spark, [vehicle(f"h{i}", "harrow vale") for i in range(7)]
-                                         + [vehicle("a1", "Austin"), vehicle("n1", "Nowhere")]))
-    plain = joins.join_fleet_weather(fleet, weather)
-    salted = joins.join_fleet_weather(fleet, weather, hot_key_rows=10, max_hot_keys=5, max_buckets=8)
-    a, b = sorted(map(tuple, plain.collect())), sorted(map(tuple, salted.collect()))
-    assert a == b and len(a) == 7 * weather.where("city = 'Harrow Vale'").count() + 3 + 1
+                                         + [vehicle("a1", "Marlow"), vehicle("n1", "Nowhere")]))
+    weather = weather.repartition(6)
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    plain = sorted(map(tuple, joins.join_fleet_weather(fleet, weather).collect()))
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        joined = joins.join_fleet_weather(fleet, weather)
+        assert sorted(map(tuple, joined.collect())) == plain
+        joined.write.format("noop").mode("overwrite").save()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in low:
+            spark.conf.unset(key)
+    assert len(plain) == 7 * weather.where("city = 'Harrow Vale'").count() + 3 + 1
 
 
 def test_results_do_not_depend_on_partitioning(spark):

@@ -59,14 +59,14 @@ def test_golden_fleet(spark):
     rows = [
         vehicle("EV-1001", "New York", "19.80", "23.40", "78.00", "Northeast"),
         vehicle("EV-1002", "Detroit", "21.50", "28.20", "98.00", "Midwest"),
-        vehicle("EV-1003", "Austin", "16.60", "17.10", "62.00", "South"),
+        vehicle("EV-1003", "Marlow", "16.60", "17.10", "62.00", "South"),
         vehicle("EV-1004", "Fremont", "16.60", "18.40", "62.00", "West"),
         vehicle("EV-1005", "Toronto", "19.80", "27.70", "78.00", "Canada"),
     ]
     weather = weather_df(spark, [
         (1, "New York", payload("New York", temperature=5, description="Mist"), T0),
         (2, "Detroit", payload("Detroit", temperature=-2, description="Light snow"), T0),
-        (3, "Austin", payload("Austin", temperature=24), T0),
+        (3, "Marlow", payload("Marlow", temperature=24), T0),
         (4, "Fremont", payload("Fremont", temperature=17), T0),
         (5, "Toronto", payload("Toronto", temperature=-6), T0),
     ])
@@ -89,7 +89,7 @@ def test_golden_fleet(spark):
             assert r.operational_risk_label == (risk if with_weather else risk_dry)
             assert signals[r.city].charging_planning_signal == signal
         assert len(signals) == 5
-        assert (signals["Austin"].avg_temperature_c is None) != with_weather
+        assert (signals["Marlow"].avg_temperature_c is None) != with_weather
 
 
 def test_exact_mean_rounds_once(spark):

@@ -43,7 +43,7 @@ def test_non_numeric_temperature_fails_the_check(spark):
 
 def test_city_blank_trims_spaces_only(spark):
     f = fleet_df(spark, [vehicle("a", None), vehicle("b", ""), vehicle("c", "   "), vehicle("d", "\t"),
-                         vehicle("e", "Austin")])
+                         vehicle("e", "Marlow")])
     assert _check(spark, f, "ev_city_present").failed_count == 3
 
 

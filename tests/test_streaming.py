@@ -28,9 +28,9 @@ def _land(df, folder, index):
 def _fetch_batches(spark):
     hour = timedelta(hours=1)
     envelope = json.dumps({"success": False, "error": {"code": 104, "type": "allowance_spent"}})
-    b1 = [(1, "Austin", payload("Austin", localtime="2026-07-26 10:00"), T0, T0),
-          (2, "Austin", envelope, T0, T0), (1, "Austin", payload("Austin", localtime="2026-07-26 10:00"), T0, T0)]
-    b2 = [(3, "Other", json.dumps(json.loads(payload("Austin", localtime="2026-07-26 10:00")), indent=1), T0 + hour, T0 + hour),
+    b1 = [(1, "Marlow", payload("Marlow", localtime="2026-07-26 10:00"), T0, T0),
+          (2, "Marlow", envelope, T0, T0), (1, "Marlow", payload("Marlow", localtime="2026-07-26 10:00"), T0, T0)]
+    b2 = [(3, "Other", json.dumps(json.loads(payload("Marlow", localtime="2026-07-26 10:00")), indent=1), T0 + hour, T0 + hour),
           (4, "Detroit", payload("Detroit"), T0 + hour, T0 + hour), (5, "Detroit", "{cut", T0 + hour, T0 + hour)]
     b3 = [(6, "Detroit", payload("Detroit"), T0 + 2 * hour, T0 + 2 * hour),
           (7, "Detroit", payload("Detroit", temperature=1.5), T0 + 2 * hour, T0 + 2 * hour)]
