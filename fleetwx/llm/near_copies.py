@@ -4,9 +4,10 @@ A shingle is a run of five words.  Its weight in a text is how often it occurs
 there times the mean inverse document frequency of its words.  Improved consistent
 weighted sampling draws signatures that agree with the probability of the weighted
 Jaccard similarity; texts whose signatures agree in a whole band are candidates.
-In each bucket of a band, all members are compared with its first and its last
-one, and those that neither resembles form a smaller bucket, until none is left.  So
-large buckets cost few comparisons a member and no member goes uncompared.  Pairs
+In each bucket of a band, all members are compared with its first two; those that
+neither resembles form a smaller bucket, which is compared with more of its members,
+until none is left.  So large groups of copies cost few comparisons a member and no
+member goes uncompared.  Pairs
 are verified by their exact weighted similarity, and chains of similar texts form
 one group.
 
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwx.llm import words
@@ -178,11 +179,12 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         texts.where("text IS NOT NULL").join(members.select("row", "digest").distinct(), "digest").select("row", "text")
         .dropDuplicates(["row"]), "candidates")
     members = members.select("band", "row")
-    verified = None
+    verified, hubs_each = None, 2
     while not members.isEmpty():
-        hubs = members.groupBy("band").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
-        pairs = members.join(hubs, "band").select("band", "row", F.explode(F.array("a", "b")).alias("hub")).where("row <> hub")
-        pairs = stored(pairs, "pairs")
+        # Each round compares what is left of a bucket with more of its members.
+        ordered = members.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("row")))
+        hubs = stored(ordered.where(F.col("place") <= hubs_each).select("band", F.col("row").alias("hub")), "hubs")
+        pairs = stored(members.join(hubs, "band").where("row <> hub"), "pairs")
         asked = pairs.select(F.greatest("row", "hub").alias("row"), F.least("row", "hub").alias("hub")).distinct()
         if verified is not None:
             asked = asked.join(verified, ["row", "hub"], "left_anti")
@@ -193,9 +195,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         verified = compared if verified is None else verified.unionByName(compared)
         alike = verified.where(F.col("similarity") >= similarity).select("row", "hub")
         alike = alike.unionByName(alike.select(F.col("hub").alias("row"), F.col("row").alias("hub")))
-        settled = pairs.join(alike, ["row", "hub"], "left_semi").select("band", "row")
-        ends = hubs.select("band", F.explode(F.array("a", "b")).alias("row"))
-        members = stored(members.join(hubs.select("band"), "band", "left_semi").join(settled.unionByName(ends), ["band", "row"], "left_anti"), "buckets")
+        settled = pairs.join(alike, ["row", "hub"], "left_semi").select("band", "row").unionByName(hubs.select("band", F.col("hub").alias("row")))
+        members = stored(members.join(settled, ["band", "row"], "left_anti"), "buckets")
+        hubs_each *= 8
     links = sketch.sparkSession.createDataFrame([], "row long, hub long") if verified is None else (
         verified.where(F.col("similarity") >= similarity).select("row", "hub"))
     roots = components(links)
