@@ -22,8 +22,12 @@ def parse(text: Column) -> Column:
     moves, hides or breaks the second one.
     """
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    alone = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
+
+    def first(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(both), first), 1)  # the lambda keeps the parse to one
 
 
 def text_at(v: Column, path: str) -> Column:
