@@ -37,7 +37,9 @@ _HASH = np.uint64((1 << 48) - 1)
 
 _rng = np.random.default_rng(17)
 _DRAWS = 1 << 14
+_BLOCK = 1 << 15
 _GAMMA = -np.log(_rng.random((2, _DRAWS)) * _rng.random((2, _DRAWS))).astype(np.float32)
+_PER_GAMMA, _LOG_C = 1 / _GAMMA[0], np.log(_GAMMA[1])
 _BETA = _rng.random(_DRAWS).astype(np.float32)
 _SEEDS = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -51,8 +53,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for part in words.pieces(batch, "text", 1 << 23):
             found = words.split(part.column("text"))
-            word, n = np.unique(np.unique(_keys(found.text_of_word(), found.hash)) & _HASH, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            once = pa.array(_keys(found.text_of_word(), found.hash)).unique().to_numpy()
+            word, n = pa.array((once & _HASH).view(np.int64)).value_counts().flatten()
+            yield pa.RecordBatch.from_arrays([word, n], ["word", "n"])
 
 
 def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
@@ -83,27 +86,34 @@ def _shingles(texts: pa.Array, weights: tuple[np.ndarray, np.ndarray, float]) ->
     return keys, tf * weight[first]
 
 
-def _signatures(keys: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
-    """For each text with shingles, one number a band: the samples that consistent weighted sampling picks."""
-    text = (keys >> np.uint64(48)).astype(np.int64)
-    first = np.searchsorted(text, np.unique(text))
+def _signatures(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each text with shingles, one number a band: the samples that consistent weighted sampling picks.
+
+    Goes through the texts in blocks whose arrays fit a processor's cache.
+    """
+    first = np.flatnonzero(np.diff(keys >> np.uint64(48), prepend=np.uint64(1 << 16)))
+    block = first // _BLOCK
+    cuts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(first)]
+    ends = np.append(first, len(keys))
     hashes, log_weight = words.mix(keys & _HASH), np.log(weights).astype(np.float32)
     bands = np.zeros((BANDS, len(first)), np.uint64)
-    for k, seed in enumerate(_SEEDS):
-        draw = hashes * seed
-        r = _GAMMA[0][(draw >> np.uint64(50)).astype(np.int64)]
-        log_c = _LOG_C[(draw >> np.uint64(36)).astype(np.int64) & (_DRAWS - 1)]
-        beta = _BETA[(draw >> np.uint64(22)).astype(np.int64) & (_DRAWS - 1)]
-        step = np.floor(log_weight / r + beta)
-        order = (log_c - r * (step - beta + 1)).astype(np.float32).view(np.int32)
-        order = (order ^ ((order >> 31) | np.int32(-(2**31)))).view(np.uint32)  # ascending like the floats
-        sample = (hashes + step.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B9)) & np.uint64(0xFFFFFFFF)
-        least = np.minimum.reduceat(order.astype(np.uint64) << np.uint64(32) | sample, first) & np.uint64(0xFFFFFFFF)
-        bands[k // ROWS] = words.mix(bands[k // ROWS] * np.uint64(31) + least + np.uint64(k + 1))
+    for i, j in zip(cuts, cuts[1:]):
+        part = slice(ends[i], ends[j])
+        _sample(hashes[part], log_weight[part], first[i:j] - ends[i], bands[:, i:j])
     return bands
 
 
-_LOG_C = np.log(_GAMMA[1])
+def _sample(hashes: np.ndarray, log_weight: np.ndarray, first: np.ndarray, bands: np.ndarray) -> None:
+    for k, seed in enumerate(_SEEDS):
+        draw = (hashes * seed).view(np.int64)
+        at = draw >> 50 & (_DRAWS - 1)
+        r, beta = _GAMMA[0][at], _BETA[draw >> 22 & (_DRAWS - 1)]
+        step = np.floor(log_weight * _PER_GAMMA[at] + beta)
+        order = (_LOG_C[draw >> 36 & (_DRAWS - 1)] - r * (step - beta + np.float32(1))).view(np.int32)
+        order ^= (order >> 31) & np.int32(2**31 - 1)  # ascending like the floats
+        sample = (hashes.view(np.int64) + step.astype(np.int64) * 0x9E3779B9) & 0xFFFFFFFF
+        least = np.minimum.reduceat(order.astype(np.int64) << 32 | sample, first).view(np.uint64) & np.uint64(0xFFFFFFFF)
+        bands[k // ROWS] = words.mix(bands[k // ROWS] * np.uint64(31) + least + np.uint64(k + 1))
 
 
 def _sketch(weights):
@@ -114,7 +124,7 @@ def _sketch(weights):
                 keys, weight = _shingles(part.column("text"), weights)
                 has = np.zeros(len(part), bool)
                 has[(keys >> np.uint64(48)).astype(np.int64)] = True
-                bands = _signatures(keys, weight, len(part)).T.ravel() if len(keys) else np.zeros(0, np.uint64)
+                bands = _signatures(keys, weight).T.ravel() if len(keys) else np.zeros(0, np.uint64)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(has * BANDS)]), pa.int32()),
                                                  pa.array(bands.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(

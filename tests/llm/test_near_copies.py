@@ -80,7 +80,7 @@ def test_samples_agree_with_the_probability_of_the_similarity():
         hashes = rng.integers(0, 2**48, 400, dtype=np.uint64)
         hashes.sort()
         keys = np.concatenate([hashes, hashes | np.uint64(1) << np.uint64(48)])
-        bands = nc._signatures(keys, np.concatenate([a, b]), 2)
+        bands = nc._signatures(keys, np.concatenate([a, b]))
         agree.append((bands[:, 0] == bands[:, 1]).mean())
     assert abs(np.mean(agree) - expected**nc.ROWS) < 0.05
 
