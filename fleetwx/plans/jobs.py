@@ -356,22 +356,21 @@ def validate_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return failure.appended
 
 
-def _relations(spark: SparkSession, data_dir: str, purpose: str) -> dict[str, DataFrame]:
-    wh = store_warehouse(spark, data_dir, purpose)
-    models = pipeline.build_models(wh)
-    return pipeline.model_relations(_weather(spark, data_dir), _fleet(spark, data_dir), models)
-
-
 def run_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty declared column tests over the raw tables and the published models."""
     _prepare(spark)
-    return pipeline.run_model_tests(_relations(spark, data_dir, "run_model_tests"))
+    models = pipeline.build_models(store_warehouse(spark, data_dir, "run_model_tests"))
+    return pipeline.run_model_tests(pipeline.model_relations(_weather(spark, data_dir), _fleet(spark, data_dir), models))
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values that break the declared uniqueness tests."""
+    """Values that break the declared uniqueness tests, none of which needs the marts."""
     _prepare(spark)
-    return pipeline.unique_violations(_relations(spark, data_dir, "unique_violations"))
+    weather, fleet, _, fact = pipeline.build_fact(store_warehouse(spark, data_dir, "unique_violations"))
+    return pipeline.unique_violations({
+        "weather_responses": ingest.with_payload_hash(_weather(spark, data_dir)), "fleet_vehicles": _fleet(spark, data_dir),
+        "stage_weather": weather, "stage_fleet": fleet, "join_fleet_weather": fact, "vehicle_fact": fact,
+    })
 
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,12 +241,11 @@ def refresh_clean_weather(wh: Warehouse) -> DataFrame:
     return model
 
 
-def build_models(wh: Warehouse) -> Models:
-    """Register the three clean views, then publish the fact and both marts as new versions.
+def build_fact(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Register the three clean views and publish the vehicle fact; returns all four.
 
     The clean weather model is a written table, refreshed incrementally (the
-    join reads it several times), and each mart reads the published table
-    before it, so nothing is computed twice.
+    join reads it several times).
     """
     weather_stage = refresh_clean_weather(wh).select(*STAGE_WEATHER_COLUMNS)
     fleet_stage = staging.stage_fleet(wh.read(*FLEET, FLEET_VEHICLES))
@@ -254,13 +253,29 @@ def build_models(wh: Warehouse) -> Models:
     weather_stage.createOrReplaceTempView("clean_stg_weather_data")
     fleet_stage.createOrReplaceTempView("clean_stg_ev_fleet_records")
     joined.createOrReplaceTempView("clean_int_ev_weather_joined")
-    fact = wh.replace(*FACT, marts.vehicle_fact(joined))
+    return weather_stage, fleet_stage, joined, wh.replace(*FACT, marts.vehicle_fact(joined))
+
+
+def build_models(wh: Warehouse) -> Models:
+    """Publish the fact and both marts as new versions, each read back to build the next."""
+    weather_stage, fleet_stage, joined, fact = build_fact(wh)
     summary = wh.replace(*SUMMARY, marts.region_summary(fact))
     signals = wh.replace(*SIGNALS, marts.charging_signals(summary), SIGNAL_SCHEMA)
     return Models(weather_stage, fleet_stage, joined, fact, summary, signals)
 
 
 # -- column tests ----------------------------------------------------------------
+UNIQUE_COLUMNS = (
+    ("weather_responses", "id"), ("weather_responses", "payload_hash"), ("fleet_vehicles", "vehicle_id"),
+    ("stage_weather", "id"), ("stage_fleet", "vehicle_id"), ("join_fleet_weather", "vehicle_id"),
+    ("vehicle_fact", "vehicle_id"),
+)
+
+
+def declared_unique(relations: dict[str, DataFrame]) -> list[tuple[str, DataFrame, str]]:
+    return [(rel, relations[rel], col) for rel, col in UNIQUE_COLUMNS]
+
+
 def declared_tests(relations: dict[str, DataFrame]) -> tuple[list, list]:
     """The 23 not-null and 7 unique tests over the named relations."""
     not_null_spec = {
@@ -273,14 +288,8 @@ def declared_tests(relations: dict[str, DataFrame]) -> tuple[list, list]:
         "region_summary": ("region", "city"),
         "charging_signals": ("charging_planning_signal",),
     }
-    unique_spec = (
-        ("weather_responses", "id"), ("weather_responses", "payload_hash"), ("fleet_vehicles", "vehicle_id"),
-        ("stage_weather", "id"), ("stage_fleet", "vehicle_id"), ("join_fleet_weather", "vehicle_id"),
-        ("vehicle_fact", "vehicle_id"),
-    )
     not_null = [(rel, relations[rel], col) for rel, cols in not_null_spec.items() for col in cols]
-    unique = [(rel, relations[rel], col) for rel, col in unique_spec]
-    return not_null, unique
+    return not_null, declared_unique(relations)
 
 
 def model_relations(weather_store: DataFrame, fleet: DataFrame, models: Models) -> dict[str, DataFrame]:
@@ -306,8 +315,7 @@ def run_model_tests(relations: dict[str, DataFrame]) -> DataFrame:
 
 def unique_violations(relations: dict[str, DataFrame]) -> DataFrame:
     """Values breaking each declared uniqueness test, with their row counts."""
-    _, unique = declared_tests(relations)
-    frames = [quality.unique_values_repeated(df, rel, col) for rel, df, col in unique]
+    frames = [quality.unique_values_repeated(df, rel, col) for rel, df, col in declared_unique(relations)]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
