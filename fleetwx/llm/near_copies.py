@@ -4,12 +4,12 @@ A shingle is a run of five words.  Its weight in a text is how often it occurs
 there times the mean inverse document frequency of its words.  Improved consistent
 weighted sampling draws signatures that agree with the probability of the weighted
 Jaccard similarity; texts whose signatures agree in a whole band are candidates.
-In each bucket of a band, all members are compared with its first two; those that
-neither resembles form a smaller bucket, which is compared with more of its members,
-until none is left.  So large groups of copies cost few comparisons a member and no
-member goes uncompared.  Pairs
-are verified by their exact weighted similarity, and chains of similar texts form
-one group.
+Candidates are verified by their exact weighted similarity, and chains of similar
+texts form one group.  In each bucket of a band, all members are compared with its
+first one.  Then all members of a bucket that are still in different groups are
+compared with each other, in blocks of texts whose shingles are stored once.  So
+large groups of copies cost few comparisons a member, and no link within a bucket
+is lost.
 
 Exact copies are grouped by digest beforehand.  Texts without words, nulls
 included, resemble nothing.  Texts of fewer than five words have one shingle, all
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwx.llm import words
@@ -33,7 +33,9 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 SIMILARITY = 0.8
 RARE_SHARE = 1e-3  # words in a smaller share of all documents weigh as if in this one, which bounds the table of weights
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20  # what one side of a comparison in blocks holds, about
 _HASH = np.uint64((1 << 48) - 1)
+_FEW = 16
 
 _rng = np.random.default_rng(17)
 _DRAWS = 1 << 14
@@ -68,6 +70,12 @@ def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
 
 def _shingles(texts: pa.Array, weights: tuple[np.ndarray, np.ndarray, float]) -> tuple[np.ndarray, np.ndarray]:
     """Keys (text and hash) of all distinct shingles, ascending, and their weights."""
+    keys, weight, times = _counted_shingles(texts, weights)
+    return keys, times * weight
+
+
+def _counted_shingles(texts: pa.Array, weights: tuple[np.ndarray, np.ndarray, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all distinct shingles, ascending, the weight of one occurrence, and how often each occurs."""
     found = words.split(texts)
     table, idf, rare = weights
     word = found.hash >> np.uint64(16)
@@ -83,7 +91,7 @@ def _shingles(texts: pa.Array, weights: tuple[np.ndarray, np.ndarray, float]) ->
     sums = np.concatenate([[0], np.cumsum(value)])
     weight = (sums[end] - sums[start]) / size[text]
     keys, first, tf = np.unique(_keys(text, words.span_hashes(found.hash, start, end)), return_index=True, return_counts=True)
-    return keys, tf * weight[first]
+    return keys, weight[first], tf
 
 
 def _signatures(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -150,6 +158,72 @@ def _compare(weights):
     return run
 
 
+def _elements(weights):
+    """Each text's shingles as ``keys`` and ``weights``; one that occurs again there gets another key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.pieces(batch, "text"):
+                keys, weight, times = _counted_shingles(part.column("text"), weights)
+                first = np.repeat(np.cumsum(times) - times, times)
+                nth = (np.arange(len(first)) - first).astype(np.uint64)
+                element = words.mix(np.repeat(keys & _HASH, times) + (nth << np.uint64(48)) + nth)
+                ends = np.cumsum(np.bincount(np.repeat((keys >> np.uint64(48)).astype(np.int64), times), minlength=len(part)))
+                lists = lambda values: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row"), lists(element.view(np.int64)), lists(np.repeat(weight, times))], ["row", "keys", "weights"])
+    return run
+
+
+def _common(text: np.ndarray, keys: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """For each two of ``n`` texts, the weight of the elements that both have."""
+    order = np.argsort(keys, kind="stable")
+    text, keys, weight = text[order], keys[order], weight[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    times = np.diff(np.append(first, len(keys)))
+    each = np.repeat(times, times)
+    common = np.zeros(n * n)
+    few = (each > 1) & (each <= _FEW)
+    some, of, w = text[few], keys[few], weight[few]
+    for step in range(1, _FEW):  # the texts that share a rare element, pair by pair
+        at = np.flatnonzero(of[step:] == of[:-step])
+        if not len(at):
+            break
+        np.add.at(common, some[at] * n + some[at + step], w[at])
+    common = common.reshape(n, n)
+    common += common.T
+    many = each > _FEW
+    column = np.repeat(np.arange(np.count_nonzero(times > _FEW)), times[times > _FEW])
+    some, root = text[many], np.sqrt(weight[many])
+    width = 2048
+    cuts = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else -1) + 1 + width, width))
+    for k, (i, j) in enumerate(zip(cuts, cuts[1:])):
+        table = np.zeros((n, width))
+        table[some[i:j], column[i:j] - k * width] = root[i:j]
+        common += table @ table.T
+    return common
+
+
+def _link(similarity: float):
+    """Links that join all similar texts of two blocks, as far as they are not in one group yet."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        row, group = block["row"].to_numpy(), block["root"].to_numpy()
+        lists = block["keys"].combine_chunks()
+        text = np.repeat(np.arange(len(row)), np.diff(lists.offsets.to_numpy()))
+        weight = block["weights"].combine_chunks().flatten().to_numpy()
+        common = _common(text, lists.flatten().to_numpy(), weight, len(row))
+        total = np.bincount(text, weight, len(row))
+        alike = common >= similarity * (total[:, None] + total - common)
+        alike |= group[:, None] == group
+        np.fill_diagonal(alike, True)
+        least, before = np.arange(len(row)), None
+        while before is None or (least != before).any():
+            before, least = least, np.where(alike, least, len(row)).min(axis=1)
+        linked = np.flatnonzero(group != group[least])
+        return pa.table({"row": row[linked], "hub": row[least[linked]]})
+    return run
+
+
 def components(links: DataFrame) -> DataFrame:
     """``row`` and ``root``, the smallest row that ``links`` (``row``, ``hub``) connect it with.
 
@@ -171,6 +245,40 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` (``band``, ``row``) with ``root``, of the buckets that hold several groups; of equal buckets one."""
+    grouped = stored(members.join(roots, "row", "left").select("band", "row", F.coalesce("root", "row").alias("root")), "grouped")
+    buckets = (grouped.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n"),
+                                           F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("content"))
+               .where("a <> b").groupBy("n", "content").agg(F.min("band").alias("band")))
+    return stored(grouped.join(buckets, "band", "left_semi"), "apart")
+
+
+def _cells(members: DataFrame, sizes: DataFrame, whole: bool) -> tuple[DataFrame, DataFrame]:
+    """``members`` with their ``block``, and for each block the cells (two blocks, or one with itself) that it is in.
+
+    A group that fills several blocks has these for itself, and they are not compared
+    with each other.  Without ``whole``, each block is compared with itself only.
+    """
+    parts = lambda n, size: F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_SHINGLES))
+    groups = members.join(sizes, "row").groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    groups = stored(groups.withColumn("own", parts(F.col("n"), F.col("size"))), "bucket-groups")
+    mixed = groups.where("own = 1").groupBy("band").agg(parts(F.sum("n"), F.sum("size")).alias("parts"))
+    of_group = groups.join(mixed, "band", "left").select("band", "root", "own", "parts")
+    block = F.when(F.col("own") > 1, F.xxhash64("root", F.pmod(F.xxhash64("row"), "own"))).otherwise(F.pmod(F.xxhash64("root"), "parts"))
+    placed = stored(members.join(of_group, ["band", "root"])
+                    .select("band", "row", "root", block.alias("block"), F.when(F.col("own") > 1, F.col("root")).alias("only")), "blocks")
+    blocks = placed.select("band", "block", "only").distinct()
+    if not whole:
+        cells = blocks.where("only IS NULL").select("band", "block", F.col("block").alias("other"))
+    else:
+        right = blocks.select("band", F.col("block").alias("other"), F.col("only").alias("other_only"))
+        cells = (blocks.join(right, "band").where("block <= other AND NOT coalesce(only = other_only, false)")
+                 .select("band", "block", "other"))
+    cell = F.struct("band", "block", "other").alias("cell")
+    return placed, cells.select("band", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"), cell)
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each of ``docs`` (``doc_id``, ``text``) with its group.
 
@@ -189,28 +297,29 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         texts.where("text IS NOT NULL").join(members.select("row", "digest").distinct(), "digest").select("row", "text")
         .dropDuplicates(["row"]), "candidates")
     members = members.select("band", "row")
-    verified, hubs_each = None, 2
-    while not members.isEmpty():
-        # Each round compares what is left of a bucket with more of its members.
-        ordered = members.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("row")))
-        hubs = stored(ordered.where(F.col("place") <= hubs_each).select("band", F.col("row").alias("hub")), "hubs")
-        pairs = stored(members.join(hubs, "band").where("row <> hub"), "pairs")
-        asked = pairs.select(F.greatest("row", "hub").alias("row"), F.least("row", "hub").alias("hub")).distinct()
-        if verified is not None:
-            asked = asked.join(verified, ["row", "hub"], "left_anti")
-        compared = (asked.join(candidates, "row")
-                    .join(candidates.select(F.col("row").alias("hub"), F.col("text").alias("hub_text")), "hub")
-                    .mapInArrow(_compare(weights), "row long, hub long, similarity double"))
-        compared = stored(compared, "similarities")
-        verified = compared if verified is None else verified.unionByName(compared)
-        alike = verified.where(F.col("similarity") >= similarity).select("row", "hub")
-        alike = alike.unionByName(alike.select(F.col("hub").alias("row"), F.col("row").alias("hub")))
-        settled = pairs.join(alike, ["row", "hub"], "left_semi").select("band", "row").unionByName(hubs.select("band", F.col("hub").alias("row")))
-        members = stored(members.join(settled, ["band", "row"], "left_anti"), "buckets")
-        hubs_each *= 8
-    links = sketch.sparkSession.createDataFrame([], "row long, hub long") if verified is None else (
-        verified.where(F.col("similarity") >= similarity).select("row", "hub"))
+    ends = stored(members.groupBy("band").agg(F.min("row").alias("hub"), F.count("*").alias("n")), "hubs")
+    asked = members.join(ends, "band").where("row <> hub").select("row", "hub").distinct()
+    compared = (asked.join(candidates, "row")
+                .join(candidates.select(F.col("row").alias("hub"), F.col("text").alias("hub_text")), "hub")
+                .mapInArrow(_compare(weights), "row long, hub long, similarity double"))
+    links = stored(compared.where(F.col("similarity") >= similarity).select("row", "hub"), "links")
     roots = components(links)
+    others = members.join(ends.where("n > 2"), "band").where("row <> hub").select("band", "row")
+    elements = None
+    for whole in (False, True):  # first within blocks, as the links found there spare many comparisons between blocks
+        others = _apart(others, roots)
+        if others.isEmpty():
+            break
+        if elements is None:
+            elements = stored(candidates.join(others.select("row").distinct(), "row", "left_semi")
+                              .mapInArrow(_elements(weights), "row long, keys array<long>, weights array<double>"), "shingles")
+        placed, cells = _cells(others, elements.select("row", F.size("keys").alias("size")), whole)
+        asked = placed.join(cells, ["band", "block"]).select("cell", "row", "root")
+        found = (asked.join(elements, "row").groupBy("cell").applyInArrow(_link(similarity), "row long, hub long"))
+        links = stored(links.unionByName(found), "links")
+        roots = components(links)
+        several = placed.groupBy("band").agg(F.min("block").alias("a"), F.max("block").alias("b")).where("a <> b")
+        others = placed.join(several, "band", "left_semi").select("band", "row")
     groups = distinct.select("digest", "row").join(roots, "row", "left").select("digest", F.coalesce("root", "row").alias("root"))
     labelled = stored(sketch.select("doc_id", "digest", "row").join(groups, "digest", "left")
                       .withColumn("root", F.coalesce("root", "row")), "groups")

@@ -62,6 +62,54 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept) == sorted(sizes) and set(kept[0].asDict()) == {"doc_id", "text", "row"}
 
 
+def test_no_link_within_a_bucket_is_lost(spark, monkeypatch):
+    rng = random.Random(12)
+    texts = []
+    for copies in (400, 60):
+        base = [f"w{rng.randrange(5000)}" for _ in range(200)]
+        for _ in range(copies):
+            own = list(base)
+            for _ in range(rng.randint(1, 5)):
+                own[rng.randrange(200)] = f"w{rng.randrange(5000)}"
+            texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    weights = nc.word_weights(docs)
+    keys, weight = nc._shingles(pa.array(texts), weights)
+    bags = [{} for _ in texts]
+    for k, w in zip(keys.tolist(), weight.tolist()):
+        bags[k >> 48][k & ((1 << 48) - 1)] = w
+    root = list(range(len(texts)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+    for band in nc._signatures(keys, weight):
+        for i in range(len(texts)):
+            for j in np.flatnonzero(band[:i] == band[i]).tolist():
+                if find(i) != find(j):
+                    common = sum(min(w, bags[j].get(s, 0)) for s, w in bags[i].items())
+                    if common / (sum(bags[i].values()) + sum(bags[j].values()) - common) >= nc.SIMILARITY:
+                        x, y = sorted((find(i), find(j)))
+                        root[y] = x
+    for size in (nc.BLOCK_TEXTS, 25):
+        monkeypatch.setattr(nc, "BLOCK_TEXTS", size)
+        assert {r.doc_id: r.class_id for r in nc.near_copies(docs).collect()} == {i: find(i) for i in range(len(texts))}
+
+
+def test_common_weight_of_texts_in_blocks():
+    texts = ["a b c d e f g", "a b c d e x g", "b b b b b b b b", "b b b b b b", "z"] + ["a b c d e f g h"] * 20
+    weights = (np.zeros(0, np.uint64), np.zeros(0), 2.0)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["row", "text"])
+    got = next(nc._elements(weights)(iter([batch])))
+    text = np.repeat(np.arange(len(texts)), np.diff(got["keys"].offsets.to_numpy()))
+    common = nc._common(text, got["keys"].flatten().to_numpy(), got["weights"].flatten().to_numpy(), len(texts))
+    bags = [Counter(tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))) for t in texts]
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags):
+            assert i == j or abs(common[i, j] - 2 * (a & b).total()) < 1e-9
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, "a " * 200_000)],
                                  "doc_id long, text string")
