@@ -23,8 +23,9 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model of trusted text finds unlikely."""
-    return quality.classify(docs, queries.trusted_ids(spark, sf_dir), docs.columns).where("kept").select(*docs.columns)
+    """Drop documents that a model of trusted text finds unlikely, and toxic ones."""
+    found = quality.classify(docs, queries.trusted_ids(spark, sf_dir), docs.columns, toxic_ids=queries.toxic_ids(spark, sf_dir))
+    return found.where("kept").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

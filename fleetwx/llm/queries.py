@@ -38,9 +38,15 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def toxic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents labelled as toxic."""
+    return table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of trusted text, and whether it is kept."""
-    return quality.classify(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir), ["doc_id", "lang"])
+    """Perplexity and toxicity of every document under models of labelled text, and whether it is kept."""
+    return quality.classify(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir), ["doc_id", "lang"],
+                            toxic_ids=toxic_ids(spark, data_dir))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
