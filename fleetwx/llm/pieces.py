@@ -187,4 +187,4 @@ def _decode(text: list[bytes]):
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its ``pieces``."""
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(_decode(vocabulary.text), encoded.withColumn("decoded", F.lit("").cast("string")).schema)
+    return encoded.mapInArrow(_decode(vocabulary.text), encoded.withColumn("decoded", F.lit(None).cast("string")).schema)
