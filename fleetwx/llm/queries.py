@@ -8,9 +8,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwx.llm import fingerprints, language, near_copies, packing, pieces, quality, repeats, suffix_tree, top_k, warc
+from fleetwx.llm import fingerprints, language, mixing, near_copies, packing, pieces, quality, repeats, suffix_tree, top_k, warc
+from fleetwx.llm.tables import stored
 from fleetwx.session import configure, run_folder
 
+SOURCE_WEIGHTS = (5, 2, 1)
 RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
@@ -98,3 +100,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.near_copies(table(spark, data_dir, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix takes that weighs the sources 5, 2 and 1 in turn and is as large as all texts.
+
+    Null texts have no words.  A null source comes last.
+    """
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    docs = stored(table(spark, data_dir, "documents").select("doc_id", size.alias("size"), "source", F.array("source").alias("sources")), "document-sizes")
+    sizes = {r.source: r.words for r in mixing.bounded_rows(docs.groupBy("source").agg(F.sum("size").alias("words")))}
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weights = {name: SOURCE_WEIGHTS[k % len(SOURCE_WEIGHTS)] for k, name in enumerate(names)}
+    quotas = mixing.targets(sizes, weights, sum(sizes.values()))
+    known = F.broadcast(spark.createDataFrame([(n, sizes[n], quotas[n]) for n in names], "name string, source_size long, target double"))
+    return mixing.mix(docs, quotas).join(known, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "size", "source_size", "target", "taken")
