@@ -167,17 +167,25 @@ def _price_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["conv_id", "begin", "costs", "illegal", "ends"])
 
 
-def _join_backwards(segments: pa.Table) -> pa.Table:
-    """One conversation's prices after each of its segments, its cost, and all its illegal neighbours."""
-    segments = segments.sort_by("begin")
-    after, leaving = (0, 0, 0, 0), []
-    for costs in reversed(segments["costs"].to_pylist()):
-        leaving.append([None if p == inf else p for p in after])
-        after = tuple(min((after[b] + costs[4 * a + b] for b in STATES if costs[4 * a + b] is not None), default=inf) for a in STATES)
-    ends = segments["ends"].to_pylist()
-    illegal = sum(segments["illegal"].to_pylist()) + sum(a[-1] + b[0] not in _LEGAL for a, b in zip(ends, ends[1:]))
-    same = lambda value: pa.array([value] * len(segments), pa.int64())
-    return pa.table({"begin": segments["begin"], "leaving": pa.array(leaving[::-1], pa.list_(pa.int64())), "cost": same(after[NONE]), "illegal": same(illegal)})
+def _join_backwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prices after each segment, and cost and illegal neighbours from it to the conversation's end.
+
+    Takes the segments of a conversation one after another, the last one first.
+    """
+    now, after, illegal, next_ = object(), None, 0, ""
+    for batch in batches:
+        leaving, cost, wrong = [], [], []
+        for conv_id, costs, own, ends in zip(*(batch[c].to_pylist() for c in ("conv_id", "costs", "illegal", "ends"))):
+            if conv_id != now:
+                now, after, illegal, next_ = conv_id, (0, 0, 0, 0), 0, ""
+            leaving.append([None if p == inf else p for p in after])
+            after = tuple(min((after[b] + costs[4 * a + b] for b in STATES if costs[4 * a + b] is not None), default=inf) for a in STATES)
+            illegal += own + (next_ != "" and ends[-1] + next_ not in _LEGAL)
+            next_ = ends[0]
+            cost.append(None if after[NONE] == inf else after[NONE])
+            wrong.append(illegal)
+        yield pa.RecordBatch.from_arrays([batch["begin"], pa.array(leaving, pa.list_(pa.int64())), pa.array(cost, pa.int64()), pa.array(wrong, pa.int64())],
+                                         ["begin", "leaving", "cost", "illegal"])
 
 
 def _trace_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,14 +202,17 @@ def _trace_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(edits, pa.list_(pa.string())), pa.array(exits, pa.list_(pa.int32()))], [*kept, "ways", "exits"])
 
 
-def _join_forwards(segments: pa.Table) -> pa.Table:
-    """The state in which a repair enters each of a conversation's segments."""
-    segments = segments.sort_by("begin")
-    state, entered = NONE, []
-    for exits in segments["exits"].to_pylist():
-        entered.append(state)
-        state = exits[state]
-    return pa.table({"begin": segments["begin"], "state": pa.array(entered, pa.int32())})
+def _join_forwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The state in which a repair enters each segment; takes those of a conversation in order."""
+    now, state = object(), NONE
+    for batch in batches:
+        entered = []
+        for conv_id, exits in zip(batch["conv_id"].to_pylist(), batch["exits"].to_pylist()):
+            if conv_id != now:
+                now, state = conv_id, NONE
+            entered.append(state)
+            state = exits[state]
+        yield pa.RecordBatch.from_arrays([batch["begin"], pa.array(entered, pa.int32())], ["begin", "state"])
 
 
 def _edited_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,18 +273,20 @@ def repair(turns: DataFrame) -> Repaired:
     last = F.max("begin").over(Window.partitionBy("conv_id")) == F.col("begin")
     segments = stored(segments.select("conv_id", "begin", F.when(last, F.concat("turns", F.lit(END))).otherwise(F.col("turns")).alias("turns")), "segments")
     priced = segments.mapInArrow(_price_segments, f"conv_id {id_type}, begin long, costs array<long>, illegal long, ends string")
-    joined = stored(priced.groupBy("conv_id").applyInArrow(_join_backwards, "begin long, leaving array<long>, cost long, illegal long"), "segment-prices")
+    priced = priced.repartition("conv_id").sortWithinPartitions("conv_id", F.desc("begin"))
+    joined = stored(priced.mapInArrow(_join_backwards, "begin long, leaving array<long>, cost long, illegal long"), "segment-prices")
     traced = segments.join(joined, "begin").select("conv_id", "begin", "turns", "leaving", "cost", "illegal").mapInArrow(
         _trace_segments, f"conv_id {id_type}, begin long, turns string, cost long, illegal long, ways array<string>, exits array<int>")
     traced = stored(traced, "segment-edits")
-    entered = traced.select("conv_id", "begin", "exits").groupBy("conv_id").applyInArrow(_join_forwards, "begin long, state int")
+    entered = traced.select("conv_id", "begin", "exits").repartition("conv_id").sortWithinPartitions("conv_id", "begin")
+    entered = entered.mapInArrow(_join_forwards, "begin long, state int")
     chosen = stored(traced.join(entered, "begin").withColumn("edits", F.element_at("ways", F.col("state") + 1)).drop("ways", "exits"), "edits")
 
     turn_numbers = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     faults = [F.count_if(c).alias(c) for c in ("blank", "duplicate", "truncated")]
     counts = judged.groupBy("conv_id").agg(F.coalesce(turn_numbers, F.lit(0)).alias("gaps"), *faults)
     audit = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("begin", "edits"))), lambda e: e["edits"]), "")
-    audits = chosen.groupBy(F.col("conv_id").alias("id")).agg(F.first("illegal").alias("illegal"), F.first("cost").alias("cost"), audit.alias("audit"))
+    audits = chosen.groupBy(F.col("conv_id").alias("id")).agg(F.min_by("illegal", "begin").alias("illegal"), F.min_by("cost", "begin").alias("cost"), audit.alias("audit"))
     conversations = counts.join(audits, F.col("conv_id").eqNullSafe(F.col("id"))).drop("id")
 
     edited = chosen.select("conv_id", "begin", "state", "turns", "edits").mapInArrow(_edited_turns, f"conv_id {id_type}, at long, extra int, edit string, new_role string")

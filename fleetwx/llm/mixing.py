@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MOST_SETS = 100_000  # distinct sets of sources, of which the driver holds one row each
-BUCKET = 65_536  # documents whose order one task settles, about
+BUCKET = 4_096  # documents whose order one task settles, about
 REPEATS = 3
 
 
