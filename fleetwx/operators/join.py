@@ -9,7 +9,7 @@ distinct keys of the weather and added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwx.functions import metrics as M
@@ -81,6 +81,35 @@ def join_fanout_vehicles(fleet_stage: DataFrame, weather_stage: DataFrame) -> Da
     )
 
 
+def last_known_weather(fleet_stage: DataFrame, weather_stage: DataFrame) -> DataFrame:
+    """Vehicles the join leaves without weather, with the last earlier weather of their city.
+
+    Takes the newest observation with a temperature from before the operating day,
+    however old; later weather never counts.  The search runs over one row per city and
+    day, not over vehicles or observations, so the busiest city has no more rows to go
+    through than the calendar has days.
+    """
+    weather = weather_stage.where(F.col("city").isNotNull() & F.col("weather_date").isNotNull()).withColumns(
+        {"_city_key": city_key(F.col("city")), "_day": F.col("weather_date")})
+    fleet = fleet_stage.select("vehicle_id", "city", "operating_date", "efficiency_penalty_pct",
+                               city_key(F.col("city")).alias("_city_key"), F.col("operating_date").alias("_day"))
+    unmatched = fleet.join(weather.select(*_KEY).distinct(), _KEY, "left_anti")
+    newest = F.max(F.struct("weather_time_local", "fetched_at", "id", "temperature_c"))
+    days = weather.where(F.col("temperature_c").isNotNull()).groupBy(*_KEY).agg(newest.alias("_weather"))
+    # A day that is asked for has no weather of its own, so it never meets a row of ``days``.
+    asked = unmatched.where(F.col("_city_key").isNotNull() & F.col("_day").isNotNull()).select(*_KEY).distinct()
+    earlier = Window.partitionBy("_city_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    line = days.unionByName(asked, allowMissingColumns=True).withColumn("_last", F.last("_weather", ignorenulls=True).over(earlier))
+    known = line.where(F.col("_weather").isNull()).select(*_KEY, "_last")
+    found = unmatched.join(known, _KEY, "left").select(
+        "vehicle_id", "city", "operating_date", F.col("_last.id").alias("weather_id"), F.col("_last.weather_time_local").alias("weather_time_local"),
+        F.col("_last.temperature_c").alias("temperature_c"), "efficiency_penalty_pct")
+    return found.select(
+        "vehicle_id", "city", "operating_date", "weather_id", "weather_time_local", "temperature_c",
+        F.date_diff("operating_date", F.to_date("weather_time_local")).cast("long").alias("age_days"),
+        M.risk_label(F.col("temperature_c"), F.col("efficiency_penalty_pct")).alias("operational_risk_label"))
+
+
 def city_match_diagnostics(fleet_stage: DataFrame, weather_stage: DataFrame) -> DataFrame:
     """Per exact city text of vehicles the join leaves without weather: how many would match if cleaned.
 

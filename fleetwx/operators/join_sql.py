@@ -40,6 +40,27 @@ GROUP BY f.vehicle_id, f.city, f.operating_date
 HAVING count(*) >= 2
 """
 
+# Vehicles without weather on their day, with the newest earlier weather of their city.
+LAST_KNOWN_WEATHER_SQL = "WITH " + STAGE_WEATHER_CTE + "," + STAGE_FLEET_CTE + """,
+unmatched AS (
+  SELECT * FROM stage_fleet f
+  WHERE NOT EXISTS (SELECT 1 FROM stage_weather w
+                    WHERE lower(w.city) = lower(f.city) AND w.weather_date = f.operating_date)),
+earlier AS (
+  SELECT u.vehicle_id, w.id, w.weather_time_local, w.weather_date, w.temperature_c,
+    row_number() OVER (PARTITION BY u.vehicle_id ORDER BY w.weather_time_local DESC, w.fetched_at DESC, w.id DESC) AS back
+  FROM unmatched u JOIN stage_weather w
+    ON lower(w.city) = lower(u.city) AND w.weather_date < u.operating_date AND w.temperature_c IS NOT NULL)
+SELECT u.vehicle_id, u.city, u.operating_date, e.id AS weather_id, e.weather_time_local, e.temperature_c,
+  u.operating_date - e.weather_date AS age_days,
+  CASE WHEN e.temperature_c < 0 THEN 'high_cold_weather_risk'
+       WHEN e.temperature_c > 30 THEN 'high_heat_weather_risk'
+       WHEN u.efficiency_penalty_pct >= 25 THEN 'high_efficiency_penalty'
+       WHEN u.efficiency_penalty_pct >= 10 THEN 'moderate_efficiency_penalty'
+       ELSE 'normal' END AS operational_risk_label
+FROM unmatched u LEFT JOIN earlier e ON e.vehicle_id = u.vehicle_id AND e.back = 1
+"""
+
 # Leading or trailing Unicode white space in RE2 syntax.
 _EDGE_SPACE = r"^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$"
 

@@ -16,7 +16,7 @@ _FACT_COLUMNS = """vehicle_id, model, region, city, operating_date, temperature_
 VEHICLE_FACT_SQL = "WITH " + JOINED_CTE + "\nSELECT " + _FACT_COLUMNS + " FROM joined"
 
 
-def _rounded_mean(units: str, count: str, scale: str, cast: str) -> str:
+def rounded_mean(units: str, count: str, scale: str, cast: str) -> str:
     return (
         f"CAST(CASE WHEN {count} = 0 THEN NULL ELSE sign({units}) * ((2 * abs({units}) + {count}) // (2 * {count})) "
         f"END * {scale} AS {cast})"
@@ -26,10 +26,10 @@ def _rounded_mean(units: str, count: str, scale: str, cast: str) -> str:
 _SUMMARY_BODY = """
 summary AS (
   SELECT region, city, operating_date, count(DISTINCT vehicle_id) AS vehicle_count,
-    """ + _rounded_mean("sum(CAST(temperature_c * 1000000 AS BIGINT))", "(count(temperature_c) * 10000)", "0.01", "DECIMAL(38,2)") + """ AS avg_temperature_c,
-    """ + _rounded_mean("sum(CAST(observed_efficiency_kwh_per_100km * 100 AS BIGINT))", "count(observed_efficiency_kwh_per_100km)", "0.01", "DECIMAL(38,2)") + """ AS avg_observed_efficiency_kwh_per_100km,
-    """ + _rounded_mean("sum(CAST(efficiency_penalty_pct * 100 AS BIGINT))", "count(efficiency_penalty_pct)", "0.01", "DECIMAL(38,2)") + """ AS avg_efficiency_penalty_pct,
-    """ + _rounded_mean("sum(CAST(estimated_range_km * 10 AS BIGINT))", "count(estimated_range_km)", "0.1", "DECIMAL(38,1)") + """ AS avg_estimated_range_km,
+    """ + rounded_mean("sum(CAST(temperature_c * 1000000 AS BIGINT))", "(count(temperature_c) * 10000)", "0.01", "DECIMAL(38,2)") + """ AS avg_temperature_c,
+    """ + rounded_mean("sum(CAST(observed_efficiency_kwh_per_100km * 100 AS BIGINT))", "count(observed_efficiency_kwh_per_100km)", "0.01", "DECIMAL(38,2)") + """ AS avg_observed_efficiency_kwh_per_100km,
+    """ + rounded_mean("sum(CAST(efficiency_penalty_pct * 100 AS BIGINT))", "count(efficiency_penalty_pct)", "0.01", "DECIMAL(38,2)") + """ AS avg_efficiency_penalty_pct,
+    """ + rounded_mean("sum(CAST(estimated_range_km * 10 AS BIGINT))", "count(estimated_range_km)", "0.1", "DECIMAL(38,1)") + """ AS avg_estimated_range_km,
     CAST(count(*) FILTER (WHERE operational_risk_label <> 'normal') AS BIGINT) AS elevated_risk_vehicle_count
   FROM joined
   GROUP BY region, city, operating_date
@@ -57,8 +57,8 @@ FROM joined GROUP BY region, operational_risk_label
 # Mean penalty and range per model and temperature band.
 PENALTY_BY_TEMPERATURE_BAND_SQL = "WITH " + JOINED_CTE + """
 SELECT model, temperature_band, count(*) AS fact_rows,
-  """ + _rounded_mean("sum(CAST(efficiency_penalty_pct * 100 AS BIGINT))", "count(efficiency_penalty_pct)", "0.01", "DECIMAL(38,2)") + """ AS avg_efficiency_penalty_pct,
-  """ + _rounded_mean("sum(CAST(estimated_range_km * 10 AS BIGINT))", "count(estimated_range_km)", "0.1", "DECIMAL(38,1)") + """ AS avg_estimated_range_km
+  """ + rounded_mean("sum(CAST(efficiency_penalty_pct * 100 AS BIGINT))", "count(efficiency_penalty_pct)", "0.01", "DECIMAL(38,2)") + """ AS avg_efficiency_penalty_pct,
+  """ + rounded_mean("sum(CAST(estimated_range_km * 10 AS BIGINT))", "count(estimated_range_km)", "0.1", "DECIMAL(38,1)") + """ AS avg_estimated_range_km
 FROM joined GROUP BY model, temperature_band
 """
 
@@ -74,9 +74,9 @@ GROUP BY lower(city), weather_date
 # Exact mean efficiency metrics per vehicle model and business region.
 MODEL_REGION_EFFICIENCY_SQL = "WITH " + STAGE_FLEET_CTE + """
 SELECT model, region, count(*) AS vehicles,
-  """ + _rounded_mean("sum(CAST(observed_efficiency_kwh_per_100km * 100 AS BIGINT))", "count(observed_efficiency_kwh_per_100km)", "0.01", "DECIMAL(38,2)") + """ AS avg_observed_efficiency_kwh_per_100km,
-  """ + _rounded_mean("sum(CAST(efficiency_penalty_pct * 100 AS BIGINT))", "count(efficiency_penalty_pct)", "0.01", "DECIMAL(38,2)") + """ AS avg_efficiency_penalty_pct,
-  """ + _rounded_mean("sum(CAST(estimated_range_km * 10 AS BIGINT))", "count(estimated_range_km)", "0.1", "DECIMAL(38,1)") + """ AS avg_estimated_range_km,
+  """ + rounded_mean("sum(CAST(observed_efficiency_kwh_per_100km * 100 AS BIGINT))", "count(observed_efficiency_kwh_per_100km)", "0.01", "DECIMAL(38,2)") + """ AS avg_observed_efficiency_kwh_per_100km,
+  """ + rounded_mean("sum(CAST(efficiency_penalty_pct * 100 AS BIGINT))", "count(efficiency_penalty_pct)", "0.01", "DECIMAL(38,2)") + """ AS avg_efficiency_penalty_pct,
+  """ + rounded_mean("sum(CAST(estimated_range_km * 10 AS BIGINT))", "count(estimated_range_km)", "0.1", "DECIMAL(38,1)") + """ AS avg_estimated_range_km,
   CAST(count(*) FILTER (WHERE efficiency_penalty_pct >= 25) AS BIGINT) AS high_penalty_vehicles
 FROM stage_fleet GROUP BY model, region
 """

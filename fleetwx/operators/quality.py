@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwx.functions import json_fields as J
+from fleetwx.functions.rows import keep_rows
 from fleetwx.functions.text import blank_after_space_trim
+from fleetwx.operators import staging
 
 WEATHER_TABLE = "weather_api_responses"
 FLEET_TABLE = "ev_fleet_records"
@@ -146,6 +148,37 @@ def failing_weather_rows(weather: DataFrame) -> DataFrame:
     )
 
 
+READABLE = "weather_payload_is_readable"
+
+
+def unusable_weather(weather: DataFrame) -> DataFrame:
+    """Stored weather rows that fail a check or that the clean model can't read, with ``checks``, the names of what fails."""
+    fields = {**staging.NUMBER_FIELDS, "weather_time_local": staging.LOCAL_TIME_PATH}
+    kinds = {name: "timestamp_ntz" if name == "weather_time_local" else staging.WEATHER_NUMBER_TYPE for name in fields}
+    rows = weather.withColumn("_v", J.parse(F.col("payload")))
+    rows = rows.withColumns({f"_text_{name}": F.nullif(J.text_at(F.col("_v"), path), F.lit("")) for name, path in fields.items()})
+    rows = rows.withColumns({f"_try_{name}": F.col(f"_text_{name}").try_cast(kind) for name, kind in kinds.items()})
+    unreadable = F.lit(False)
+    for name in fields:
+        unreadable = unreadable | (F.col(f"_text_{name}").isNotNull() & F.col(f"_try_{name}").isNull())
+    wild = ~F.col("_text_temperature_c").try_cast("decimal(38,6)").between(TEMPERATURE_MIN_C, TEMPERATURE_MAX_C)
+    checks = F.array_compact(F.array(
+        F.when(_weather_location_missing(), "weather_payload_has_location"), F.when(wild, "weather_temperature_in_reasonable_range"),
+        F.when(unreadable, READABLE)))
+    return _failing(rows, checks, weather.columns)
+
+
+def unusable_fleet(fleet: DataFrame) -> DataFrame:
+    """Fleet rows that fail a check, with ``checks``, the names of what fails."""
+    checks = F.array_compact(F.array(F.when(_fleet_efficiency_not_positive(), "ev_efficiency_positive"), F.when(_fleet_city_blank(), "ev_city_present")))
+    return _failing(fleet, checks, fleet.columns)
+
+
+def _failing(rows: DataFrame, checks: Column, columns: list[str]) -> DataFrame:
+    judged = rows.withColumn("checks", checks)
+    return keep_rows(judged.withColumn("_fails", F.size("checks") > 0), "_fails").select(*columns, "checks")
+
+
 def not_null_profile(relations: dict[str, DataFrame]) -> DataFrame:
     """Null count of every column of every relation, one pass per relation.
 

@@ -1,25 +1,27 @@
 """One job per published query, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the input tables as ``<name>.parquet``.  Jobs that publish
-tables write them to a fresh run folder under the session's shared folder
-(``spark.checkpoint.dir``) and return what they read back, so the returned
-rows are the published ones.
+``data_dir`` holds the input tables as ``<name>.parquet``.  Published tables and other
+lasting state go to a folder of the same input under the session's shared folder
+(``spark.checkpoint.dir``): a second call replaces the first one's tables, and their names in
+the catalog move to the new rows.  Intermediate tables go to a fresh run folder.  Jobs
+return what they read back, so the returned rows are the published ones.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwx import session
 from fleetwx.operators import join as joins
-from fleetwx.operators import ingest, marts, quality, staging
-from fleetwx.plans import backfill, pipeline
-from fleetwx.schemas import SIGNAL_SCHEMA, WEATHER_STORE
-from fleetwx.sources import fleet_json, landing
-from fleetwx.sources.tables import input_path, read_input
+from fleetwx.operators import history, ingest, marts, polling, quality, signal_changes, staging, weather_effect
+from fleetwx.plans import backfill, migrate, pipeline, publish
+from fleetwx.schemas import INPUT_SCHEMAS, SIGNAL_SCHEMA, WEATHER_RESPONSES, WEATHER_STORE
+from fleetwx.sources import fleet_json, landing, state
+from fleetwx.sources.tables import input_path, read_input, spread
 from fleetwx.sources.warehouse import RAW_TABLES, Warehouse
 
 
@@ -94,30 +96,63 @@ def join_fleet_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- published tables ----------------------------------------------------------
+def published_warehouse(spark: SparkSession, data_dir: str, purpose: str = "published") -> Warehouse:
+    """The lasting warehouse of this input's weather and fleet, whose tables a new run replaces."""
+    paths = [input_path(data_dir, name) for name in ("weather_responses", "fleet_vehicles", "quality_results")]
+    return Warehouse(spark, state.stable_folder(spark, purpose, paths), bases=_bases(data_dir))
+
+
 def vehicle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and publish (overwrite) the vehicle fact; returns the published rows."""
+    """Build the vehicle fact and publish it in place of the last one; returns the published rows."""
     _prepare(spark)
-    wh = run_warehouse(spark, "vehicle_fact")
-    return wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
+    wh = published_warehouse(spark, data_dir)
+    fact = pipeline.build_fact(wh)[3]
+    wh.name_table(*pipeline.FACT)
+    return fact
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the fact and the regional summary; returns the summary."""
     _prepare(spark)
-    wh = run_warehouse(spark, "region_summary")
-    fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
-    return wh.replace("analytics", "mart_region_environment_summary", marts.region_summary(fact))
+    wh = published_warehouse(spark, data_dir)
+    summary = wh.replace(*pipeline.SUMMARY, marts.region_summary(pipeline.build_fact(wh)[3]))
+    for table in (pipeline.FACT, pipeline.SUMMARY):
+        wh.name_table(*table)
+    return summary
 
 
 def charging_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the fact, the summary and the charging signals; returns the signals."""
     _prepare(spark)
-    wh = run_warehouse(spark, "charging_signals")
-    fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
-    summary = wh.replace("analytics", "mart_region_environment_summary", marts.region_summary(fact))
-    return wh.replace(
-        "analytics", "mart_charging_planning_signals", marts.charging_signals(summary), SIGNAL_SCHEMA
-    )
+    wh = published_warehouse(spark, data_dir)
+    signals = pipeline.build_models(wh).signals
+    for table in (pipeline.FACT, pipeline.SUMMARY, pipeline.SIGNALS):
+        wh.name_table(*table)
+    return signals
+
+
+def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all six models under stable names; lists each with its rows."""
+    _prepare(spark)
+    wh = published_warehouse(spark, data_dir)
+    publish.publish_models(wh)
+    return publish.published_relations(wh)
+
+
+def recover_blocked_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine failing raw rows, pass the gate, publish the models; returns the charging signals."""
+    _prepare(spark)
+    return publish.recover_blocked_run(published_warehouse(spark, data_dir, "recovered")).signals
+
+
+def migrate_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw and audit stores into typed tables with write rules; counts stored and rejected rows."""
+    _prepare(spark)
+    paths = [input_path(data_dir, name) for name in ("weather_responses", "fleet_vehicles", "quality_results")]
+    wh = Warehouse(spark, state.stable_folder(spark, "typed-store", paths))
+    return migrate.migrate_raw_store(wh, {
+        "weather_api_responses": weather_with_digests(spark, data_dir), "ev_fleet_records": _fleet(spark, data_dir),
+        "data_quality_results": read_input(spark, data_dir, "quality_results")})
 
 
 def charging_signals_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +206,23 @@ def city_day_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.city_day_weather_coverage(staging.stage_weather(_weather(spark, data_dir)))
 
 
+def last_known_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles without weather on their day, with the last earlier weather of their city."""
+    _prepare(spark)
+    return joins.last_known_weather(*_staged(spark, data_dir))
+
+
+def weather_adjusted_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's penalty against what its model shows at its temperature."""
+    _prepare(spark)
+    return weather_effect.weather_adjusted_penalty(*_staged(spark, data_dir))
+
+
+def freezing_weather_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging signals per region and city, as they are and as they would be on a freezing day."""
+    _prepare(spark)
+    return weather_effect.freezing_weather_signals(*_staged(spark, data_dir))
+
 
 def city_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched vehicles per city text, and how many would match after trimming or normalising."""
@@ -185,6 +237,25 @@ def model_region_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.model_region_efficiency(staging.stage_fleet(_fleet(spark, data_dir)))
 
 
+# -- the fleet over time ---------------------------------------------------------
+def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the fleet after the snapshot and all accepted files."""
+    _prepare(spark)
+    paths = [input_path(data_dir, name) for name in ("fleet_vehicles", "fleet_files")]
+    wh = Warehouse(spark, state.stable_folder(spark, "history", paths))
+    return pipeline.load_history(wh, read_input(spark, data_dir, "fleet_files"), _fleet(spark, data_dir))
+
+
+def efficiency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's penalty and temperature against its previous operating day."""
+    return history.efficiency_changes(vehicle_history(spark, data_dir), clean_weather(spark, data_dir))
+
+
+def charging_signal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each city has had its charging signal, from every operating day of its vehicles."""
+    return history.charging_signal_periods(vehicle_history(spark, data_dir))
+
+
 # -- checks --------------------------------------------------------------------
 def _single_check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     _prepare(spark)
@@ -257,9 +328,34 @@ def _bases(data_dir: str) -> dict[str, str]:
     }
 
 
+def _digested_bases(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return _bases(data_dir) | {"weather_api_responses": _digested_weather(spark, data_dir)}
+
+
+def weather_with_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weather rows with their payloads' digests, which are computed once for the same input."""
+    return spread(spark.read.schema(WEATHER_STORE).parquet(_digested_weather(spark, data_dir)))
+
+
+def _digested_weather(spark: SparkSession, data_dir: str) -> str:
+    path = input_path(data_dir, "weather_responses")
+    wh = Warehouse(spark, state.stable_folder(spark, "digested", [path]))
+    stored = wh.keyed_segments(*pipeline.WEATHER).get("base")
+    if stored is None:
+        rows = ingest.with_payload_hash(spread(spark.read.schema(WEATHER_RESPONSES).parquet(path)))
+        stored = wh.put_segment(*pipeline.WEATHER, "base", rows.select(*WEATHER_STORE.fieldNames()))
+    return stored
+
+
 def store_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
     """A warehouse in a new run folder whose raw and audit tables start from the given tables."""
-    return Warehouse(spark, session.run_folder(spark, purpose), bases=_bases(data_dir))
+    return Warehouse(spark, session.run_folder(spark, purpose), bases=_digested_bases(spark, data_dir))
+
+
+def resumed_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    """As ``store_warehouse``, but in the folder of the last run over the same input if that was stopped."""
+    paths = [input_path(data_dir, name) for name in INPUT_SCHEMAS]
+    return Warehouse(spark, state.resumable_folder(spark, purpose, paths), bases=_digested_bases(spark, data_dir))
 
 
 def clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +370,13 @@ def location_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.location_fetch_status(read_input(spark, data_dir, "locations"), _weather(spark, data_dir))
 
 
+def location_polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per configured location and day: weather fetches received, and how long a gap has lasted."""
+    _prepare(spark)
+    return polling.location_polling_gaps(
+        read_input(spark, data_dir, "locations"), _weather(spark, data_dir), read_input(spark, data_dir, "weather_fetches"))
+
+
 def reject_error_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses split into parsed bodies and API error envelopes."""
     _prepare(spark)
@@ -295,13 +398,13 @@ def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed bodies new to the store, with fresh ids (nothing is written)."""
     _prepare(spark)
-    return ingest.append_new_payloads(read_input(spark, data_dir, "weather_fetches"), _weather(spark, data_dir))
+    return ingest.append_new_payloads(read_input(spark, data_dir, "weather_fetches"), weather_with_digests(spark, data_dir))
 
 
 def duplicate_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads delivered more than once across the store and the landing."""
     _prepare(spark)
-    return ingest.duplicate_payload_report(read_input(spark, data_dir, "weather_fetches"), _weather(spark, data_dir))
+    return ingest.duplicate_payload_report(read_input(spark, data_dir, "weather_fetches"), weather_with_digests(spark, data_dir))
 
 
 def ingest_weather_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +448,19 @@ def fleet_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.fleet_upsert_diff(_fleet(spark, data_dir), records)
 
 
+def charging_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities and days that get another charging signal once the landed weather and fleet files are loaded."""
+    _prepare(spark)
+    wh = run_warehouse(spark, "charging_signal_changes")
+    store, fleet = weather_with_digests(spark, data_dir), _fleet(spark, data_dir)
+    appended = ingest.store_rows(ingest.append_new_payloads(read_input(spark, data_dir, "weather_fetches"), store))
+    appended = wh.replace("raw", "new_payloads", appended, WEATHER_STORE)
+    old = wh.replace("clean", "old_weather", staging.stage_from_typed(staging.parse_weather_with_local_text(store.drop("payload_hash"))))
+    new = wh.replace("clean", "new_weather", staging.merge_stage_weather(old, appended.drop("payload_hash")))
+    records = wh.replace("raw", "fleet_records", fleet_json.accepted_records(read_input(spark, data_dir, "fleet_files")))
+    return signal_changes.charging_signal_changes(fleet, ingest.upsert_fleet(fleet, records), old, new, records.select("vehicle_id").distinct())
+
+
 # -- gate, tests and the whole day ---------------------------------------------
 def validate_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality gate; returns the four audit rows it appended (also when it fails)."""
@@ -360,7 +476,7 @@ def run_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty declared column tests over the raw tables and the published models."""
     _prepare(spark)
     models = pipeline.build_models(store_warehouse(spark, data_dir, "run_model_tests"))
-    return pipeline.run_model_tests(pipeline.model_relations(_weather(spark, data_dir), _fleet(spark, data_dir), models))
+    return pipeline.run_model_tests(pipeline.model_relations(weather_with_digests(spark, data_dir), _fleet(spark, data_dir), models))
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,25 +484,20 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     _prepare(spark)
     weather, fleet, _, fact = pipeline.build_fact(store_warehouse(spark, data_dir, "unique_violations"))
     return pipeline.unique_violations({
-        "weather_responses": ingest.with_payload_hash(_weather(spark, data_dir)), "fleet_vehicles": _fleet(spark, data_dir),
+        "weather_responses": weather_with_digests(spark, data_dir), "fleet_vehicles": _fleet(spark, data_dir),
         "stage_weather": weather, "stage_fleet": fleet, "join_fleet_weather": fact, "vehicle_fact": fact,
     })
 
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the four layers and the typed, empty raw and audit tables; lists each table with its rows."""
+    """Create the four layers and the typed raw and audit tables over the given stores; lists each table with its rows."""
     _prepare(spark)
-    wh = run_warehouse(spark, "create_layers")
+    wh = store_warehouse(spark, data_dir, "create_layers")
     wh.create_layers()
-    frames = []
-    for name, (layer, kind, schema) in RAW_TABLES.items():
-        rows = wh.read(layer, name, schema).agg(F.count(F.lit(1)).alias("rows"))
-        frames.append(rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                                  F.lit(kind).alias("kind"), F.col("rows")))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return reduce(DataFrame.unionByName, [
+        wh.read(layer, name, schema).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "rows")
+        for name, (layer, kind, schema) in RAW_TABLES.items()])
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,10 +513,15 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charging signals each run day from 2026-06-25 to 2026-07-05 would have published."""
+    """Charging signals each run day from 2026-06-25 to 2026-07-05 would have published.
+
+    A run that was stopped goes on after its last completed day.
+    """
     _prepare(spark)
-    wh = store_warehouse(spark, data_dir, "backfill_daily_signals")
-    return backfill.backfill_daily_signals(
+    wh = resumed_warehouse(spark, data_dir, "backfill_daily_signals")
+    signals = backfill.backfill_daily_signals(
         wh, read_input(spark, data_dir, "weather_fetches"), read_input(spark, data_dir, "fleet_files"),
         date(2026, 6, 25), date(2026, 7, 5),
     )
+    state.finish(spark, wh.root)
+    return signals

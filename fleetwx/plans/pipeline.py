@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwx.operators import ingest, marts, quality, staging
+from fleetwx.operators import history, ingest, marts, quality, staging
 from fleetwx.operators import join as joins
 from fleetwx.schemas import (
+    FLEET_QUARANTINE,
+    FLEET_RECORD_KEYS,
     FLEET_VEHICLES,
     QUALITY_RESULTS,
     SIGNAL_SCHEMA,
     STAGE_WEATHER_COLUMNS,
+    VEHICLE_HISTORY,
     WEATHER_RESPONSES,
     WEATHER_STORE,
 )
@@ -94,6 +97,8 @@ def stored_hashes(wh: Warehouse) -> DataFrame:
     table, instead of on every load.
     """
     base = wh.bases.get(WEATHER[1])
+    if base is not None and "payload_hash" in wh.spark.read.parquet(base).columns:
+        return wh.read(*WEATHER, WEATHER_STORE).select("payload_hash")
     if base is not None and wh.versions(*HASH_INDEX) == 0:
         base_rows = wh.spark.read.schema(WEATHER_RESPONSES).parquet(base)
         wh.replace(*HASH_INDEX, ingest.with_payload_hash(base_rows).select("payload_hash"), _HASHES)
@@ -153,12 +158,7 @@ def ingest_fleet_files(wh: Warehouse, files: DataFrame, now: datetime | None = N
     spark = wh.spark
     parsed = fleet_json.parse_fleet_files(files).persist()
     try:
-        rejections = fleet_json.rejected_files(parsed).select(
-            "file_id", "file_name", "arrived_at", "bad_records", "first_bad_position",
-            F.when(~F.col("is_array"), F.lit("content is not a JSON array"))
-            .otherwise(F.lit("file holds invalid records")).alias("reason"),
-        )
-        quarantine_path = wh.append("raw", "fleet_file_quarantine", rejections)
+        quarantine_path = wh.append("raw", "fleet_file_quarantine", fleet_json.rejection_report(parsed))
         records = fleet_json.explode_records(parsed, accepted_only=True).drop("accepted", "valid")
         snapshot = wh.read(*FLEET, FLEET_VEHICLES)
         new_snapshot = ingest.upsert_fleet(snapshot, records, now or utc_now())
@@ -168,6 +168,30 @@ def ingest_fleet_files(wh: Warehouse, files: DataFrame, now: datetime | None = N
     return FleetLoad(published, spark.read.parquet(quarantine_path).count())
 
 
+HISTORY = ("clean", "ev_fleet_history")
+HISTORY_QUARANTINE = ("clean", "ev_fleet_history_quarantine")
+
+
+def load_history(wh: Warehouse, files: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add every accepted file to the history of the fleet, which starts from ``snapshot``; returns the history.
+
+    Only the operating days that the records are from are read and written.  Loading the
+    same files again changes nothing.
+    """
+    parsed = fleet_json.parse_fleet_files(files).persist()
+    try:
+        known = wh.read(*HISTORY_QUARANTINE, FLEET_QUARANTINE).select("file_id")
+        wh.append(*HISTORY_QUARANTINE, fleet_json.rejection_report(parsed).join(known, "file_id", "left_anti"))
+        records = fleet_json.explode_records(parsed, accepted_only=True).select(*ingest.FLEET_ORDER, *FLEET_RECORD_KEYS)
+        if wh.read_days(*HISTORY, VEHICLE_HISTORY).isEmpty():
+            records = snapshot.select(*FLEET_RECORD_KEYS).unionByName(records, allowMissingColumns=True)
+        days = [row[0] for row in records.select("operating_date").distinct().collect()]  # at most the days of the calendar
+        wh.replace_days(*HISTORY, history.merged(wh.read_days(*HISTORY, VEHICLE_HISTORY, days), records), "operating_date")
+    finally:
+        parsed.unpersist()
+    return wh.read_days(*HISTORY, VEHICLE_HISTORY)
+
+
 # -- quality gate ----------------------------------------------------------------
 def evaluate_checks(wh: Warehouse) -> DataFrame:
     return quality.run_checks(
@@ -175,14 +199,15 @@ def evaluate_checks(wh: Warehouse) -> DataFrame:
     )
 
 
-def validate_raw_data(wh: Warehouse, now: datetime | None = None, fail: bool = True) -> DataFrame:
+def validate_raw_data(wh: Warehouse, now: datetime | None = None, fail: bool = True, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Evaluate the four checks, append them to the audit log, then fail if any failed.
 
+    ``tables`` stand in for the warehouse's raw tables, for checks of a part of their rows.
     The four result rows are tiny and are brought to the driver once.  If a
     check itself errors (unreadable temperature), nothing is appended.
     """
     spark = wh.spark
-    results = evaluate_checks(wh).collect()
+    results = (evaluate_checks(wh) if tables is None else quality.run_checks(tables)).collect()
     audit = wh.read(*AUDIT, QUALITY_RESULTS)
     first_id = ingest.next_id(audit)
     checked_at = now or utc_now()
@@ -228,16 +253,24 @@ def refresh_clean_weather(wh: Warehouse) -> DataFrame:
         done = wh.read(*CLEAN_WEATHER_PROGRESS, _PROGRESS).first()[0]
         previous = wh.read(*CLEAN_WEATHER, _CLEAN_SCHEMA)
     if previous is None:
-        store = wh.read(*WEATHER, WEATHER_STORE).drop("payload_hash")
-        model = staging.stage_from_typed(staging.parse_weather_with_local_text(store))
-    else:
-        new_paths = [path for number, path in segments if number > done]
-        if not new_paths:
-            return previous
-        appended = wh.spark.read.schema(WEATHER_STORE).parquet(*new_paths).drop("payload_hash")
-        model = staging.merge_stage_weather(previous, appended)
+        return rebuild_clean_weather(wh, wh.read(*WEATHER, WEATHER_STORE))
+    new_paths = [path for number, path in segments if number > done]
+    if not new_paths:
+        return previous
+    appended = wh.spark.read.schema(WEATHER_STORE).parquet(*new_paths).drop("payload_hash")
+    return _write_clean_weather(wh, staging.merge_stage_weather(previous, appended), last)
+
+
+def rebuild_clean_weather(wh: Warehouse, store: DataFrame) -> DataFrame:
+    """The clean weather model from all of ``store``, which holds everything that counts of the raw table."""
+    segments = wh.segments(*WEATHER)
+    model = staging.stage_from_typed(staging.parse_weather_with_local_text(store.drop("payload_hash")))
+    return _write_clean_weather(wh, model, segments[-1][0] if segments else 0)
+
+
+def _write_clean_weather(wh: Warehouse, model: DataFrame, last_segment: int) -> DataFrame:
     model = wh.replace(*CLEAN_WEATHER, model.select(*_CLEAN_SCHEMA.fieldNames()), _CLEAN_SCHEMA)
-    wh.replace(*CLEAN_WEATHER_PROGRESS, wh.spark.createDataFrame([(last,)], _PROGRESS), _PROGRESS)
+    wh.replace(*CLEAN_WEATHER_PROGRESS, wh.spark.createDataFrame([(last_segment,)], _PROGRESS), _PROGRESS)
     return model
 
 

@@ -74,6 +74,12 @@ INPUT_SCHEMAS = {
     "quality_results": QUALITY_RESULTS,
 }
 
+# The fleet over time, one row per vehicle and operating day.
+VEHICLE_HISTORY = T.StructType(
+    [FLEET_VEHICLES["vehicle_id"], FLEET_VEHICLES["operating_date"]]
+    + [FLEET_VEHICLES[key] for key in FLEET_RECORD_KEYS if key not in ("vehicle_id", "operating_date")]
+)
+
 # Clean and published models, in column order.
 STAGE_WEATHER_COLUMNS = (
     "id", "source", "location_query", "city", "country", "state_or_region", "weather_time_local",

@@ -48,3 +48,24 @@ SELECT location_query, json_extract_string(body, '$.error.type') AS error_type,
 FROM r WHERE rejected
 GROUP BY 1, 2
 """
+
+# Weather fetches per configured location and day against a daily schedule.
+LOCATION_POLLING_GAPS_SQL = "WITH " + _CLASSIFIED + """,
+polls AS (
+  SELECT location_query, CAST(fetched_at AS DATE) AS d, true AS usable FROM weather_responses WHERE source = 'weather_api'
+  UNION ALL SELECT location_query, CAST(fetched_at AS DATE), parsed AND NOT rejected FROM r),
+q AS (""" + CLEAN_LOCATIONS_SQL + """),
+due AS (
+  SELECT location_query, CAST(unnest(generate_series(
+      greatest(CAST(first_added_at AS DATE), (SELECT min(d) FROM polls)), (SELECT max(d) FROM polls), INTERVAL 1 DAY)) AS DATE) AS poll_date
+  FROM q),
+counted AS (
+  SELECT u.location_query, u.poll_date, count(p.d) AS fetches, count(*) FILTER (WHERE p.usable) AS usable_fetches
+  FROM due u LEFT JOIN polls p ON p.location_query = u.location_query AND p.d = u.poll_date GROUP BY 1, 2),
+islands AS (
+  SELECT *, usable_fetches = 0 AS missing, count(*) FILTER (WHERE usable_fetches > 0) OVER (PARTITION BY location_query ORDER BY poll_date) AS island
+  FROM counted)
+SELECT location_query, poll_date, fetches, usable_fetches, missing,
+  CAST(CASE WHEN missing THEN count(*) FILTER (WHERE missing) OVER (PARTITION BY location_query, island ORDER BY poll_date) ELSE 0 END AS BIGINT) AS gap_days
+FROM islands
+"""

@@ -1,6 +1,6 @@
 """The layered table store: raw, validation, clean and analytics.
 
-Plain Parquet has no transactions, so two table kinds give the guarantees the
+Plain Parquet has no transactions, so three table kinds give the guarantees the
 jobs need:
 
 * a **snapshot** table is a series of immutable versions ``v=<n>``; a write
@@ -12,11 +12,22 @@ jobs need:
   nothing, which makes a replayed streaming micro-batch harmless; an attempt
   left uncommitted by a failure is ignored and a new attempt is written.
 
-A version or segment is committed when Spark's job commit has written its
+* a **daily** table is a series of immutable parts ``d=<n>``, each with the whole
+  content of some days in a folder per day.  Readers take each day from the newest
+  part that has it, so a load that corrects an old day writes that day alone.
+
+A version, segment or part is committed when Spark's job commit has written its
 ``_SUCCESS`` marker.  A table may also start from a *base* dataset outside the
 store (an existing raw table), which is read, never copied or changed.  One
 writer per table is assumed.  Files are only ever added; retention of old
 versions is left to the operator.
+
+Readers outside the jobs use names of the catalog, such as
+``analytics.mart_charging_planning_signals``.  A name stands for one version and moves to
+the next one in a single change of the catalog, after all tables of a run are written.
+Sessions that have read a table before see its new version after ``REFRESH TABLE``.  A
+catalog that lives in memory forgets the names when the application ends; ``name_table`` and
+``name_view`` over the same folder give them back.
 """
 
 from __future__ import annotations
@@ -25,9 +36,11 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwx import schemas
+from fleetwx.sources import rules
 from fleetwx.sources.tables import spread
 
 LAYERS = ("raw", "validation", "clean", "analytics")
@@ -39,14 +52,16 @@ RAW_TABLES = {
     "data_quality_results": ("validation", "log", schemas.QUALITY_RESULTS),
 }
 
-_ENTRY = re.compile(r"^(v|s|k)=([0-9A-Za-z_.~-]+)$")
+_ENTRY = re.compile(r"^(v|s|k|d)=([0-9A-Za-z_.~-]+)$")
 
 
 class Warehouse:
     """Tables under one root folder, one sub-folder per layer."""
 
-    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None, guarded: bool = False):
+        """``guarded`` makes writes to the typed tables fail when a row breaks one of their rules."""
         self.spark = spark
+        self.guarded = guarded
         self.root = root.rstrip("/")
         self.bases = dict(bases or {})
         self._jvm = spark.sparkContext._jvm
@@ -92,10 +107,8 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{os.path.join(self.root, layer)}'")
         for name, (layer, kind, schema) in RAW_TABLES.items():
-            if name in self.bases:
-                continue
             prefix = "v" if kind == "snapshot" else "s"
-            if not self._committed_entries(self.table_path(layer, name), prefix):
+            if name not in self.bases and not self._committed_entries(self.table_path(layer, name), prefix):
                 empty = self.spark.createDataFrame([], schema)
                 if kind == "snapshot":
                     self.replace(layer, name, empty, schema)
@@ -118,12 +131,7 @@ class Warehouse:
         base = self.bases.get(name) if include_base else None
         frames = []
         if base is not None:
-            base_schema = schemas.INPUT_SCHEMAS.get(_base_input_name(name), schema)
-            frame = spread(self.spark.read.schema(base_schema).parquet(base))
-            for field in schema.fields:
-                if field.name not in frame.columns:
-                    frame = frame.withColumn(field.name, _null_of(field.dataType))
-            frames.append(frame.select(*schema.fieldNames()))
+            frames.append(spread(self.spark.read.schema(schema).parquet(base)))  # a column that it lacks is null
         if paths:
             frames.append(self.spark.read.schema(schema).parquet(*paths))
         if not frames:
@@ -133,10 +141,20 @@ class Warehouse:
             out = out.unionByName(frame)
         return out
 
+    def _checked(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """``df``, refused if the warehouse is guarded and a row breaks a rule of a typed table."""
+        if not self.guarded or name not in rules.TABLES:
+            return df
+        schema, unique = rules.TABLES[name]
+        if unique and RAW_TABLES[name][1] == "log" and not rules.repeats(df, self.read(layer, name, schema), unique).isEmpty():
+            raise ValueError(f"rows for {name} repeat a {unique}")
+        return rules.enforced(df, name)
+
     def replace(self, layer: str, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Write ``df`` as the table's next snapshot version and return it read back."""
         folder = self.table_path(layer, name)
         path = os.path.join(folder, f"v={self._next_number(folder, 'v'):06d}")
+        df = self._checked(layer, name, df)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schema or df.schema).parquet(path)
 
@@ -144,6 +162,7 @@ class Warehouse:
         """Append ``df`` to a log table as one new committed segment; returns its path."""
         folder = self.table_path(layer, name)
         path = os.path.join(folder, f"s={self._next_number(folder, 's'):06d}")
+        df = self._checked(layer, name, df)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -162,6 +181,7 @@ class Warehouse:
         if fs.exists(jpath):
             attempts = sum(1 for st in fs.listStatus(jpath) if st.getPath().getName().startswith(f"k={key}~"))
         path = os.path.join(folder, f"k={key}~{attempts:03d}")
+        df = self._checked(layer, name, df)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -181,16 +201,52 @@ class Warehouse:
         """How many committed snapshot versions the table has."""
         return len(self._committed_entries(self.table_path(layer, name), "v"))
 
+    # -- daily tables -------------------------------------------------------
+    def _day_folders(self, layer: str, name: str) -> dict[str, str]:
+        """The folder that holds each day now."""
+        found = {}
+        for _, part in self._committed_entries(self.table_path(layer, name), "d"):
+            fs, jpath = self._fs_path(part)
+            for status in fs.listStatus(jpath):
+                if status.isDirectory() and status.getPath().getName().startswith("_day="):
+                    found[status.getPath().getName()[5:]] = os.path.join(part, status.getPath().getName())
+        return found
+
+    def read_days(self, layer: str, name: str, schema: T.StructType, days: list | None = None) -> DataFrame:
+        """The rows of ``days`` (dates), or of all days."""
+        folders = self._day_folders(layer, name)
+        wanted = folders.values() if days is None else [folders[str(day)] for day in days if str(day) in folders]
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*wanted)
 
-def _base_input_name(name: str) -> str:
-    return {
-        "weather_api_responses": "weather_responses",
-        "ev_fleet_records": "fleet_vehicles",
-        "data_quality_results": "quality_results",
-    }.get(name, name)
-
-
-def _null_of(dtype: T.DataType):
-    from pyspark.sql import functions as F
-
-    return F.lit(None).cast(dtype)
+    def replace_days(self, layer: str, name: str, df: DataFrame, day: str) -> None:
+        """Write ``df``, the whole content of each of its days, as one part; other days stay as they are."""
+        folder = self.table_path(layer, name)
+        path = os.path.join(folder, f"d={self._next_number(folder, 'd'):06d}")
+        # Rebalancing gives small days one file and splits a busy one over several tasks.
+        df.withColumn("_day", F.col(day).cast("string")).hint("rebalance", "_day").write.mode("errorifexists").partitionBy("_day").parquet(path)
+
+    # -- names in the catalog ----------------------------------------------
+    def _newest(self, layer: str, name: str) -> str:
+        return self._committed_entries(self.table_path(layer, name), "v")[-1][1]
+
+    def _database(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{os.path.join(self.root, layer)}'")
+
+    def name_table(self, layer: str, name: str, schema: T.StructType | None = None) -> None:
+        """Let ``layer.name`` stand for the newest version, or for all segments of a log table."""
+        self._database(layer)
+        versions = self._committed_entries(self.table_path(layer, name), "v")
+        path = versions[-1][1] if versions else self.table_path(layer, name)
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            self.spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
+            return
+        columns = (schema or self.spark.read.parquet(path).schema).toDDL()
+        self.spark.sql(f"CREATE TABLE {layer}.{name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+
+    def name_view(self, layer: str, name: str, columns: tuple[str, ...] | None = None) -> None:
+        """Let the view ``layer.name`` show the newest version."""
+        self._database(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {', '.join(columns or '*')} FROM parquet.`{self._newest(layer, name)}`")

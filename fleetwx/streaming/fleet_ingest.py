@@ -13,7 +13,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetwx.operators import ingest
 from fleetwx.plans.pipeline import FLEET
@@ -30,12 +29,7 @@ def _apply(wh: Warehouse, stream_name: str):
         now = datetime.now(timezone.utc)
         parsed = fleet_json.parse_fleet_files(batch).persist()
         try:
-            rejected = fleet_json.rejected_files(parsed).select(
-                "file_id", "file_name", "arrived_at", "bad_records", "first_bad_position",
-                F.when(~F.col("is_array"), F.lit("content is not a JSON array"))
-                .otherwise(F.lit("file holds invalid records")).alias("reason"),
-            )
-            wh.put_segment(*QUARANTINE, f"{stream_name}-{epoch_id:09d}", rejected)
+            wh.put_segment(*QUARANTINE, f"{stream_name}-{epoch_id:09d}", fleet_json.rejection_report(parsed))
             records = fleet_json.explode_records(parsed, accepted_only=True).drop("accepted", "valid")
             snapshot = wh.read(*FLEET, FLEET_VEHICLES)
             wh.replace(*FLEET, ingest.upsert_fleet(snapshot, records, now), FLEET_VEHICLES)
