@@ -1,13 +1,16 @@
 """Document fingerprints by winnowing, in DataFrame functions alone.
 
-Every run of ``GRAM`` words is hashed, and of each ``WINDOW`` neighbouring runs
-the one with the smallest hash is kept, the rightmost among equals.  So any two
-texts that share ``WINDOW + GRAM - 1`` consecutive words share a kept run, and its
-position tells where.  A text with fewer words is covered by one window, or one run.
+Words are cut into pieces of up to ``PIECE`` characters, and every run of ``GRAM``
+pieces is hashed.  Of each ``WINDOW`` neighbouring runs the one with the smallest hash is
+kept, the rightmost among equals.  So any two texts that share ``WINDOW + GRAM - 1``
+consecutive pieces share a kept run, and its position tells where.  That many pieces have
+20 characters at most, so half of a short text is enough, and so is the beginning of one
+without white space.  A text with fewer pieces is covered by one window, or one run.
 
 A fingerprint is an array of numbers: the upper 40 bits are the run's hash, the
 lower 24 bits its position counted down, so that the smallest number in a window
-is the wanted run.  A text without words has an empty fingerprint.
+is the wanted run.  From 16.7 million pieces on, positions begin again at 0.  A text without
+words has an empty fingerprint.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 5
-WINDOW = 16
+PIECE = 4
+GRAM = 2
+WINDOW = 4
 PLACES = (1 << 24) - 1
 
 
@@ -28,14 +32,14 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def run_hashes(text: Column) -> Column:
-    """The number of each run of words: hash above, position below."""
-    def runs(words: Column) -> Column:
+    """The number of each run of pieces: hash above, position below."""
+    def runs(pieces: Column) -> Column:
         def number(i: Column) -> Column:
-            run = F.xxhash64(*[F.get(words, i + k) for k in range(GRAM)])
+            run = F.xxhash64(*[F.get(pieces, i + k) for k in range(GRAM)])
             return F.shiftleft(F.shiftright(run, 24), 24).bitwiseOR(F.lit(PLACES) - i.cast("long").bitwiseAND(PLACES))
-        last = F.greatest(F.size(words) - GRAM, F.lit(0))
-        return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), last), number)).otherwise(F.array().cast("array<long>"))
-    return _with(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""), runs)
+        last = F.greatest(F.size(pieces) - GRAM, F.lit(0))
+        return F.when(F.size(pieces) > 0, F.transform(F.sequence(F.lit(0), last), number)).otherwise(F.array().cast("array<long>"))
+    return _with(F.regexp_extract_all(text, F.lit(rf"[^\x20\x09-\x0D]{{1,{PIECE}}}"), F.lit(0)), runs)
 
 
 def fingerprint(text: Column) -> Column:
@@ -98,23 +102,3 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     order = Window.partitionBy("_place.bucket").orderBy("_place.guest", "_key", F.xxhash64(*columns))
     return (keyed.withColumn("_place", F.explode(places)).withColumn("next", F.lead(F.struct(*columns)).over(order))
             .where(~F.col("_place.guest")).drop("_place", "_key"))
-
-
-def compare_edited(docs: DataFrame) -> DataFrame:
-    """Fingerprints of ``docs`` and of edited copies, whose second half is the start of the next document.
-
-    A null text is an empty one.  Columns: ``doc_id``, ``n_chars``,
-    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
-    ``near_next``, the likeness to the edited copy and to the next document.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = texts.withColumn("marks", fingerprint(F.col("text")))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
-    pairs = with_next(marked, ["text", "marks"]).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "marks", F.col("next.marks").alias("next_marks"),
-        F.transform(F.array(edited), lambda t: F.struct(F.sha2(t, 256).alias("sha256"), fingerprint(t).alias("marks")))[0].alias("edited"))
-    return pairs.select(
-        "doc_id", "n_chars", F.col("edited.sha256").alias("edited_sha256"), as_text(F.col("marks")).alias("fingerprint"),
-        as_text(F.col("edited.marks")).alias("edited_fingerprint"), likeness(F.col("marks"), F.col("edited.marks")).alias("near_edited"),
-        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwx.llm import words
@@ -32,6 +32,11 @@ UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; number signs such as ½ are none."""
+    return any(found.group().isalpha() for found in LETTER.finditer(text or ""))
+
+
 class Network(NamedTuple):
     languages: list[str]
     filters: list[np.ndarray]  # by width: weight of each byte at each place, for each filter
@@ -122,19 +127,21 @@ def probabilities(network: Network, pairs: list[list[np.ndarray]], windows: np.n
 def fit(labelled: DataFrame, per_language: int = 500, slices: int = 4) -> Network:
     """Train on ``labelled`` (``text``, ``lang``).
 
-    The driver gets ``per_language`` texts of each language on average, and of
-    each text ``slices`` windows from places that its hash picks.
+    The driver gets at most ``per_language`` distinct texts of each language, those that
+    come first by a hash, and of each ``slices`` windows from places that the hash picks.
     """
-    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND length(text) > 0").select("text", "lang")
-    counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND length(text) > 0").select("text", "lang", F.xxhash64("text").alias("hash"))
+    first = Window.partitionBy("lang").orderBy("hash")
+    picked = usable.select("lang", "hash").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
+    limits = {r.lang: r.limit for r in picked.groupBy("lang").agg(F.max("hash").alias("limit")).collect()}
+    if not limits:
         return Network([], [], np.zeros(0), np.zeros(0))
-    shares = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, per_language / n))])
-    pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * F.element_at(shares, F.col("lang"))
+    limit = F.element_at(F.create_map(*[F.lit(x) for pair in sorted(limits.items()) for x in pair]), F.col("lang"))
+    chosen = usable.where(F.col("hash") <= limit).dropDuplicates(["lang", "hash"])
     place = lambda k: 1 + F.pmod(F.xxhash64("text", k), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int")
     cuts = F.transform(F.sequence(F.lit(1), F.lit(slices)), lambda k: F.substring(F.col("text"), place(k), F.lit(WINDOW)))
-    rows = usable.where(pick).select("lang", F.explode(cuts).alias("text")).orderBy("lang", "text").toArrow()
-    languages = sorted(counts)
+    rows = chosen.select("lang", F.explode(cuts).alias("text")).orderBy("lang", "text").toArrow()
+    languages = sorted(limits)
     windows, text, size = _windows(rows["text"].combine_chunks())
     labels = np.searchsorted(languages, rows["lang"].to_numpy())[text]
     enough = size >= min(32, size.max())
@@ -154,7 +161,7 @@ def _predict(network: Network, keep: list[str]):
                     np.add.at(total, (text[some], slice(len(names) - 1)),
                               probabilities(network, pairs, windows[some]) * size[some, None])
                 total /= np.maximum(np.bincount(text, size, len(part)), 1)[:, None]
-                lettered = np.array([bool(t and LETTER.search(t)) for t in part.column("text").to_pylist()], bool)
+                lettered = np.array([has_letter(t) for t in part.column("text").to_pylist()], bool)
                 best = np.where(lettered, total.argmax(axis=1), len(names) - 1)
                 score = np.clip(total[np.arange(len(part)), best], 0, 1)
                 yield pa.RecordBatch.from_arrays(

@@ -36,6 +36,7 @@ RARE_SHARE = 1e-3  # words in a smaller share of all documents weigh as if in th
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20  # what one side of a comparison in blocks holds, about
 _HASH = np.uint64((1 << 48) - 1)
 _FEW = 16
+DIGEST = "near copy: digest of the text"  # a working column beside those of the documents
 
 _rng = np.random.default_rng(17)
 _DRAWS = 1 << 14
@@ -53,7 +54,7 @@ def _keys(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in words.pieces(batch, "text", 1 << 23):
+        for part in words.pieces(batch, "text"):
             found = words.split(part.column("text"))
             once = pa.array(_keys(found.text_of_word(), found.hash)).unique().to_numpy()
             word, n = pa.array((once & _HASH).view(np.int64)).value_counts().flatten()
@@ -331,9 +332,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest id."""
-    first = near_copies(docs, similarity).where("first").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    keyed = docs.withColumn("_text", F.unhex(F.md5("text")))
-    joined = keyed.join(first, keyed["doc_id"].eqNullSafe(first["_id"]) & keyed["_text"].eqNullSafe(first["_digest"]), "left_semi")
+    first = near_copies(docs, similarity).where("first").select(F.col("doc_id").alias("near copy: document"), F.col("digest").alias("near copy: digest"))
+    keyed = docs.withColumn(DIGEST, F.unhex(F.md5("text")))
+    joined = keyed.join(first, keyed["doc_id"].eqNullSafe(first["near copy: document"]) & keyed[DIGEST].eqNullSafe(first["near copy: digest"]), "left_semi")
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     # Repeated rows have one id and one text; of these one stays.
-    return joined.where(worded).dropDuplicates(["doc_id", "_text"]).unionByName(joined.where(~worded)).drop("_text")
+    return joined.where(worded).dropDuplicates(["doc_id", DIGEST]).unionByName(joined.where(~worded)).drop(DIGEST)

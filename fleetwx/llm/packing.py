@@ -29,6 +29,7 @@ from fleetwx.llm.tables import stored
 
 SHARD = 10_000
 WORDS_KEPT = 1_000_000
+END_OF_TEXT = "<|endoftext|>"  # one token, wherever a text has it
 #: How the vocabulary's own tokenizer splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,11 +44,11 @@ class Encoder:
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > WORDS_KEPT:

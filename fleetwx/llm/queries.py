@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwx.llm import fingerprints, language, mixing, near_copies, packing, pieces, quality, repeats, suffix_tree, top_k, warc
+from fleetwx.llm import language, mixing, near_copies, packing, pieces, quality, repeats, suffix_tree, top_k, warc
 from fleetwx.llm.tables import stored
 from fleetwx.session import configure, run_folder
 
@@ -85,11 +85,6 @@ def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
 
 
-def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of a copy whose second half is the next document's start."""
-    return fingerprints.compare_edited(table(spark, data_dir, "documents"))
-
-
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     vectors = table(spark, data_dir, "embeddings").select(

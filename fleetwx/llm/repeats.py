@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 from fleetwx.llm import words
 from fleetwx.llm.tables import stored
 
+# Working columns beside those of the documents, named so that these hardly have them.
+ID, DIGEST, STARTS, WHOLE = (f"repeated passage: {name}" for name in ("document", "digest", "starts", "whole text"))
 PHRASE = 16
 PHRASES_PER_AUTOMATON = 20_000
 BLOCK_BYTES = 1 << 20
@@ -165,8 +167,8 @@ def _cut(window: int):
                 total = np.diff(found.first)
                 removed = np.zeros(len(part), np.int64)
                 text = part.column("text").to_pylist()
-                whole = part.column("_whole").to_pylist()
-                starts = part.column("_starts")
+                whole = part.column(WHOLE).to_pylist()
+                starts = part.column(STARTS)
                 _, at = words.text_bytes(part.column("text"))
                 for i in range(len(part)):
                     if whole[i]:
@@ -179,7 +181,7 @@ def _cut(window: int):
                         gone = np.cumsum(depth[:-1]) > 0
                         removed[i] = gone.sum()
                         text[i] = _without(found, found.first[i], gone, at[i], at[i + 1])
-                kept = [c for c in part.schema.names if not c.startswith("_")]
+                kept = [c for c in part.schema.names if c not in (WHOLE, STARTS)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in kept] + [pa.array(text, pa.string()), pa.array(total), pa.array(removed)],
                     [*kept, "kept_text", "n_words", "n_removed"])
@@ -199,12 +201,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, phrase: int = PHRASE) -> D
 
     White space between kept words stays as it was; a null text stays null.
     """
-    docs = docs.drop("kept_text", "n_words", "n_removed", "_digest", "_starts", "_whole", "_id")
+    docs = docs.drop("kept_text", "n_words", "n_removed")
     marks = repeated_windows(docs, window, phrase).select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("starts").alias("_starts"),
-        F.col("starts").isNull().alias("_whole"))
+        F.col("doc_id").alias(ID), F.col("digest").alias(DIGEST), F.col("starts").alias(STARTS),
+        F.col("starts").isNull().alias(WHOLE))
     joined = docs.join(
-        marks, (F.col("doc_id") == F.col("_id")) & (F.unhex(F.md5("text")) == F.col("_digest")), "left")
+        marks, (F.col("doc_id") == F.col(ID)) & (F.unhex(F.md5("text")) == F.col(DIGEST)), "left")
     schema = T.StructType([*docs.schema.fields, T.StructField("kept_text", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return joined.drop("_id", "_digest").mapInArrow(_cut(window), schema)
+    return joined.drop(ID, DIGEST).mapInArrow(_cut(window), schema)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+MOST_ROWS = (1 << 16) - 1
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -93,7 +94,7 @@ def split(texts: pa.Array, lower: bool = False) -> Words:
 
 
 def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds at most ``most`` bytes of text, or one row.
+    """Cut a batch so that each part holds at most ``most`` bytes of text, or one row, and under 65,536 rows.
 
     Keeps the memory of array work bounded whatever the length of the texts.
     """
@@ -101,6 +102,7 @@ def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[
     begin = 0
     while begin < len(batch):
         end = max(begin + 1, int(np.searchsorted(at, at[begin] + most, side="right")) - 1)
+        end = min(end, begin + MOST_ROWS)
         yield batch.slice(begin, end - begin)
         begin = end
 

@@ -1,6 +1,5 @@
-"""Winnowing against a direct selection, its guarantee, and the edited copies."""
+"""Winnowing against a direct selection, and its guarantee for long and short texts."""
 
-import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -43,25 +42,22 @@ def test_shared_passage_is_always_noticed(spark):
     assert all(r.v > 0 for r in near.collect())
 
 
-def test_edited_copies(spark):
-    texts = [*made_up_texts(), None, "same text here", "same text here", "ab" * 50_000]
-    ids = [None, *range(40, 40 + 7 * len(texts) - 7, 7)]
-    docs = spark.createDataFrame([(i, t, 1, "x") for i, t in zip(ids, texts)], "doc_id long, text string, next int, marks string")
-    got = {r.doc_id: r for r in fp.compare_edited(docs.repartition(5)).collect()}
-    whole = [t or "" for t in texts]
-    for k, i in enumerate(ids):
-        text, following = whole[k], whole[(k + 1) % len(ids)]
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert got[i].n_chars == len(text) and got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
-        if text == following:
-            assert got[i].near_next == 1
+def test_half_of_a_short_text_is_enough(spark):
+    rng = random.Random(4)
+    letters = lambda n, some: "".join(rng.choice(some) for _ in range(n))
+    rows = []
+    for some in ("abcdefgh", "abcdefgh  ", "äöü中文", "a b"):
+        for n in range(40, 60):
+            half = letters(n - n // 2, some)
+            rows.append((half + letters(n // 2, "qrstu "), half + letters(n // 2, "vwxyz ")))
+    near = spark.createDataFrame(rows, "a string, b string").select("a", "b", fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("v"))
+    assert [r for r in near.collect() if r.v <= 0] == []
+
+
+def test_next_document_across_ranges(spark):
+    ids = [None, 3, 3, *range(10, 200, 7)]
+    docs = spark.createDataFrame([(i, str(k), 1, "x") for k, i in enumerate(ids)], "doc_id long, text string, next int, marks string").repartition(5)
+    got = {(r.doc_id, r.text): r.next.doc_id for r in fp.with_next(docs, ["doc_id", "text"]).collect()}
     assert len(got) == len(ids)
-
-
-def test_few_rows(spark):
-    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
-    assert fp.compare_edited(docs).first().edited_sha256 == hashlib.sha256(b"a ba ").hexdigest()
-    assert fp.compare_edited(docs).count() == 1 and fp.compare_edited(docs.limit(0)).collect() == []
-    assert fp.compare_edited(docs.union(docs)).count() == 2
+    assert sorted(got.values(), key=str) == sorted(ids, key=str)
+    assert got[(None, "0")] == 3 and got[(ids[-1], str(len(ids) - 1))] is None and got[(10, "3")] == 17

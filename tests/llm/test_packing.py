@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from fleetwx.llm.packing import Encoder, best_two_fit, pack
 
-ODD = ["", " ", "a", " a", "a ", "a  b", "a \n b", "it's  a\n\nb c", "x " * 50, "é è 中文 字", " a  b", "1 2 33", "don't !! ?", "a\tb c\t d",
+ODD = ["a <|endoftext|> b", "x<|endoftext|><|endoftext|>  y <|endoftext", "", " ", "a", " a", "a ", "a  b", "a \n b", "it's  a\n\nb c", "x " * 50, "é è 中文 字", " a  b", "1 2 33", "don't !! ?", "a\tb c\t d",
        "<|endoftext|> a", "\x1c a \x1c b", "  a b  c", "end\n", "a\x85 b \x85c", "​ a ​ b"]
 
 
@@ -22,7 +22,6 @@ def folder():
 @pytest.fixture(scope="module")
 def tokenizer(folder):
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer
 
 
