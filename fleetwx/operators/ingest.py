@@ -18,6 +18,7 @@ from fleetwx.schemas import FLEET_RECORD_KEYS, FLEET_VEHICLES, WEATHER_STORE
 from fleetwx.sources import landing
 
 WEATHER_SOURCE = "weather_api"
+ARRIVAL = ("landed_at", "fetched_at", "fetch_id")
 FLEET_ORDER = ("arrived_at", "file_name", "file_id", "position")
 
 
@@ -62,7 +63,7 @@ def new_payloads(accepted: DataFrame, stored_hashes: DataFrame) -> DataFrame:
     batch_hashes = accepted.select("payload_hash").distinct()
     seen = stored_hashes.select("payload_hash").join(batch_hashes, "payload_hash", "left_semi").distinct()
     unseen = accepted.join(seen, "payload_hash", "left_anti")
-    first = Window.partitionBy("payload_hash").orderBy("landed_at", "fetched_at", "fetch_id")
+    first = Window.partitionBy("payload_hash").orderBy(*ARRIVAL)
     return unseen.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -78,14 +79,17 @@ def append_new_payloads(
 ) -> DataFrame:
     """New payloads with fresh ids above every stored id and the 'weather_api' source.
 
-    Ids are unique but not dense: ``first_id`` plus Spark's partition-aware
-    increasing id, so no task has to number rows globally.  Materialise the
+    Ids follow arrival, so that of two fetches at one time the later arrival counts as
+    newer.  They are unique but not dense: rows are dealt by ranges of arrival, and each
+    gets ``first_id`` plus Spark's partition-aware increasing id, so no task has to number
+    rows globally.  Materialise the
     result once (write it) before using it twice, so every use sees the same ids.
     ``stored_hashes`` defaults to digests computed from the store's payloads.
     """
     start = next_id(store) if first_id is None else first_id
     hashes = stored_payload_hashes(store) if stored_hashes is None else stored_hashes
     rows = new_payloads(hashed_accepted_fetches(fetches) if accepted is None else accepted, hashes)
+    rows = rows.repartitionByRange(*ARRIVAL).sortWithinPartitions(*ARRIVAL)
     return rows.select(
         (F.lit(start).cast("long") + F.monotonically_increasing_id()).alias("id"),
         "fetch_id", F.lit(WEATHER_SOURCE).alias("source"), "location_query", "payload", "fetched_at", "payload_hash",
@@ -142,6 +146,20 @@ def upsert_fleet(snapshot: DataFrame, records: DataFrame, now: datetime | None =
     return kept.select(*FLEET_VEHICLES.fieldNames()).unionByName(touched.select(*FLEET_VEHICLES.fieldNames()))
 
 
+def traced_fleet(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """As ``upsert_fleet`` without payloads, with the file and position of the record that last set each vehicle.
+
+    ``file_id`` and ``position`` are null for vehicles that no record sets.  Other columns
+    of ``records`` named in ``recovered`` come along if they are there.
+    """
+    order = F.struct(*[F.col(c) for c in FLEET_ORDER])
+    source = [c for c in ("file_id", "position", "recovered") if c in records.columns]
+    last = records.groupBy("vehicle_id").agg(F.max_by(F.struct(*[c for c in FLEET_RECORD_KEYS if c != "vehicle_id"], *source, "record"), order).alias("_last"))
+    touched = last.select("vehicle_id", "_last.*")
+    kept = snapshot.join(touched.select("vehicle_id"), "vehicle_id", "left_anti").withColumnRenamed("payload", "record")
+    return kept.select(*FLEET_RECORD_KEYS, "record", "loaded_at").unionByName(touched, allowMissingColumns=True)
+
+
 def fleet_upsert_diff(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """Per vehicle in accepted files: insert or update, record count, old and new date, moved back."""
     last = latest_records(records).select(

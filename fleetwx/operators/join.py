@@ -20,22 +20,23 @@ from fleetwx.schemas import JOINED_COLUMNS, JOINED_WEATHER_COLUMNS
 _KEY = ["_city_key", "_day"]
 
 
-def join_fleet_weather(fleet_stage: DataFrame, weather_stage: DataFrame) -> DataFrame:
+def join_fleet_weather(fleet_stage: DataFrame, weather_stage: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Left join of staged vehicles to staged weather on lower(city) and day, with the risk label.
 
     k matching observations give k rows; a vehicle without weather keeps one
-    row with null weather columns.  Only case folds in the city match.
+    row with null weather columns.  Only case folds in the city match.  ``more`` names
+    further columns of the weather to keep.
     """
     fleet = fleet_stage.withColumns({"_city_key": city_key(F.col("city")), "_day": F.col("operating_date")})
     weather = weather_stage.where(F.col("city").isNotNull() & F.col("weather_date").isNotNull()).select(
-        city_key(F.col("city")).alias("_city_key"), F.col("weather_date").alias("_day"), *JOINED_WEATHER_COLUMNS
+        city_key(F.col("city")).alias("_city_key"), F.col("weather_date").alias("_day"), *JOINED_WEATHER_COLUMNS, *more
     )
     matched = fleet.join(weather, _KEY)
     unmatched = fleet.join(weather.select(*_KEY).distinct(), _KEY, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True).withColumn(
         "operational_risk_label",
         M.risk_label(F.col("temperature_c"), F.col("efficiency_penalty_pct")),
-    ).select(*JOINED_COLUMNS)
+    ).select(*JOINED_COLUMNS, *more)
 
 
 def _weather_keys(weather_stage: DataFrame) -> DataFrame:

@@ -62,11 +62,22 @@ def region_summary(fact: DataFrame) -> DataFrame:
 def approx_region_summary(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """As ``region_summary`` but with a HyperLogLog++ vehicle count for very large groups.
 
-    Counts from the sketch are within a few percent; a group whose sketch
-    reports at most 100 vehicles is recounted exactly, so small groups are
-    exact.  The exact recount only touches those small groups.
+    Counts from the sketch are within a few percent.  Small groups are exact, see
+    ``with_small_groups_recounted``.
+    """
+    return with_small_groups_recounted(sketched_summary(fact, relative_error), fact)
+
+
+def sketched_summary(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """The regional summary with all vehicle counts from sketches."""
+    return _summary(fact, F.approx_count_distinct("vehicle_id", relative_error))
+
+
+def with_small_groups_recounted(approx: DataFrame, fact: DataFrame) -> DataFrame:
+    """``approx`` with exact counts where the sketch reports at most 200 vehicles.
+
+    It is read twice, so write it before if there is much behind it.
     """
-    approx = _summary(fact, F.approx_count_distinct("vehicle_id", relative_error))
     small = approx.where(F.col("vehicle_count") <= 200).select(*GROUP)
     exact = (
         fact.join(small, [fact[g].eqNullSafe(small[g]) for g in GROUP], "left_semi")

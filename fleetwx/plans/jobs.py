@@ -164,13 +164,13 @@ def charging_signals_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional summary with sketch-based vehicle counts (exact for small groups).
 
-    The fact is read twice (sketch pass, exact recount of small groups), so it
-    is written once first.
+    The fact and the sketched summary are read twice (for the recount of small
+    groups), so both are written first.
     """
     _prepare(spark)
     wh = run_warehouse(spark, "approx_region_summary")
     fact = wh.replace("analytics", "fct_ev_environmental_performance", _fact(spark, data_dir, wh))
-    return marts.approx_region_summary(fact)
+    return marts.with_small_groups_recounted(wh.replace("analytics", "sketched_summary", marts.sketched_summary(fact)), fact)
 
 
 # -- reports on the join -------------------------------------------------------
@@ -461,6 +461,32 @@ def charging_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_changes.charging_signal_changes(fleet, ingest.upsert_fleet(fleet, records), old, new, records.select("vehicle_id").distinct())
 
 
+def recover_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet after the valid records of all files, also of rejected ones, with the record behind each vehicle."""
+    _prepare(spark)
+    paths = [input_path(data_dir, name) for name in ("fleet_vehicles", "fleet_files")]
+    wh = Warehouse(spark, state.stable_folder(spark, "recovered-files", paths), bases=_bases(data_dir))
+    return pipeline.recover_rejected_files(wh, read_input(spark, data_dir, "fleet_files"))
+
+
+def trace_vehicle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed record and weather response behind every vehicle fact after both loads."""
+    _prepare(spark)
+    wh = run_warehouse(spark, "trace_vehicle_facts")
+    store = weather_with_digests(spark, data_dir)
+    appended = wh.replace("raw", "new_payloads", ingest.append_new_payloads(read_input(spark, data_dir, "weather_fetches"), store))
+    both = store.unionByName(ingest.store_rows(appended)).drop("payload_hash")
+    weather = wh.replace(*pipeline.CLEAN_WEATHER, staging.stage_weather(both))
+    fleet = wh.replace("raw", "fleet_sources", ingest.traced_fleet(
+        _fleet(spark, data_dir), fleet_json.accepted_records(read_input(spark, data_dir, "fleet_files"))))
+    joined = joins.join_fleet_weather(staging.stage_fleet(fleet), weather, more=("id",))
+    sources = fleet.where("file_id IS NOT NULL").select("vehicle_id", "file_id", "position")
+    fetches = appended.select("id", "fetch_id")
+    return joined.join(sources, "vehicle_id", "left").join(fetches, "id", "left").select(
+        "vehicle_id", "operating_date", "operational_risk_label", "file_id", "position",
+        F.when(F.col("fetch_id").isNull(), F.col("id")).alias("weather_id"), "fetch_id")
+
+
 # -- gate, tests and the whole day ---------------------------------------------
 def validate_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality gate; returns the four audit rows it appended (also when it fails)."""

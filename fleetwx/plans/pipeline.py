@@ -168,6 +168,29 @@ def ingest_fleet_files(wh: Warehouse, files: DataFrame, now: datetime | None = N
     return FleetLoad(published, spark.read.parquet(quarantine_path).count())
 
 
+RECORD_QUARANTINE = ("raw", "fleet_record_quarantine")
+_INVALID = "file_id bigint, position bigint, reason string, record string"
+
+
+def recover_rejected_files(wh: Warehouse, files: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Apply the valid records of all files, also of those rejected for a bad record; returns the fleet with its sources.
+
+    All records take part in arrival order, so one that is recovered never replaces one
+    that arrived later.  The fleet table is replaced once everything is computed and written.
+    """
+    parsed = fleet_json.parse_fleet_files(files).persist()
+    try:
+        known = wh.read(*RECORD_QUARANTINE, wh.spark.createDataFrame([], _INVALID).schema).select("file_id", "position")
+        wh.append(*RECORD_QUARANTINE, fleet_json.invalid_records(parsed).join(known, ["file_id", "position"], "left_anti"))
+        traced = ingest.traced_fleet(wh.read(*FLEET, FLEET_VEHICLES), fleet_json.valid_records(parsed))
+        traced = wh.replace("raw", "fleet_record_sources", traced)
+        loaded = F.coalesce("loaded_at", F.lit(now or utc_now()).cast("timestamp")).alias("loaded_at")
+        wh.replace(*FLEET, traced.select(*FLEET_RECORD_KEYS, F.col("record").alias("payload"), loaded), FLEET_VEHICLES)
+    finally:
+        parsed.unpersist()
+    return traced.select(*FLEET_RECORD_KEYS, "file_id", "position", F.coalesce("recovered", F.lit(False)).alias("recovered"))
+
+
 HISTORY = ("clean", "ev_fleet_history")
 HISTORY_QUARANTINE = ("clean", "ev_fleet_history_quarantine")
 

@@ -80,3 +80,17 @@ SELECT vehicle_id, model, region, city, battery_kwh, rated_efficiency_kwh_per_10
   observed_efficiency_kwh_per_100km, odometer_km, operating_date
 FROM fleet_vehicles WHERE vehicle_id NOT IN (SELECT vehicle_id FROM ranked)
 """
+
+# The fleet table after the valid records of all files, with the record behind each vehicle.
+RECOVER_REJECTED_FILES_SQL = "WITH " + FLEET_RECORDS_CTE + """,
+last_valid AS (
+  SELECT *, file_id IN (SELECT file_id FROM checked WHERE NOT valid) AS recovered FROM checked WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY arrived_at DESC, file_name DESC, file_id DESC, position DESC) = 1)
+SELECT vehicle_id, model, region, city, battery_kwh, rated_efficiency_kwh_per_100km,
+  observed_efficiency_kwh_per_100km, odometer_km, operating_date, file_id, position, recovered
+FROM last_valid
+UNION ALL
+SELECT vehicle_id, model, region, city, battery_kwh, rated_efficiency_kwh_per_100km,
+  observed_efficiency_kwh_per_100km, odometer_km, operating_date, NULL, NULL, false
+FROM fleet_vehicles WHERE vehicle_id NOT IN (SELECT vehicle_id FROM last_valid)
+"""
