@@ -42,8 +42,7 @@ def charging_signal_changes(old_fleet: DataFrame, new_fleet: DataFrame, old_weat
         fact = marts.vehicle_fact(joins.join_fleet_weather(staging.stage_fleet(own), weather))
         return marts.charging_signals(marts.region_summary(fact)).select(*marts.GROUP, F.col("charging_planning_signal").alias(name))
 
-    old, new = signals(old_fleet, old_weather, "old_signal"), signals(new_fleet, new_weather, "new_signal")
-    both = old.join(new, _same_group(old, new), "full").where(~F.col("old_signal").eqNullSafe(F.col("new_signal")))
-    # Every group has a signal, so a null one tells which side lacks the group.
-    key = [F.when(F.col("old_signal").isNull(), new[c]).otherwise(old[c]).alias(c) for c in marts.GROUP]
-    return both.select(*key, "old_signal", "new_signal")
+    both = signals(old_fleet, old_weather, "old_signal").unionByName(signals(new_fleet, new_weather, "new_signal"), allowMissingColumns=True)
+    # A state has one signal for each of its groups; grouping takes null keys as equal, as a join would not.
+    both = both.groupBy(*marts.GROUP).agg(F.max("old_signal").alias("old_signal"), F.max("new_signal").alias("new_signal"))
+    return both.where(~F.col("old_signal").eqNullSafe(F.col("new_signal")))
