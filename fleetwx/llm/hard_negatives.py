@@ -21,7 +21,6 @@ answered once.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwx.llm import shards
 from fleetwx.llm.tables import stored
 
 SHARD = 16_384
-SLICE = 1_000_000  # anchors that one task takes through a shard; more are dealt over copies of it
 LEAF, FANOUT = 64, 8
-BLOCK = 2_048
 LEAST, MOST = -(2**63), 2**63 - 1
 _FOUND = "query long, slot int, vec_id long, score long"
 
@@ -138,77 +136,35 @@ def search(tree: Tree, queries: Queries, same_label: bool, k: int) -> tuple[np.n
     return best, names
 
 
-def _matrix(lists: pa.ListArray, width: int, fill: int = 0, kind: type = float) -> np.ndarray:
-    """The lists as rows, cut or filled up to ``width``."""
-    size = np.diff(lists.offsets.to_numpy())
-    row = np.repeat(np.arange(len(lists)), size)
-    column = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    out = np.full((len(lists), width), fill, kind)
-    inside = column < width
-    out[row[inside], column[inside]] = lists.flatten().to_numpy()[inside]
-    return out
-
-
-def _longest(lists: pa.ListArray) -> int:
-    return int(np.diff(lists.offsets.to_numpy()).max(initial=0))
-
-
-def _answer(tree: Tree, rows: pa.RecordBatch, same_label: bool, k: int) -> pa.RecordBatch:
-    slots = _longest(rows["low"])
-    window = lambda name, fill: _matrix(rows[name], slots, fill, np.int64)
-    asked = Queries(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["vector"], tree.vectors.shape[1]),
-                    window("low", MOST), window("high", LEAST), window("kth", LEAST))
-    scores, ids = search(tree, asked, same_label, k)
-    query, slot, _ = found = np.nonzero(scores > LEAST)
-    return pa.RecordBatch.from_arrays([rows["query"].take(pa.array(query)), pa.array(slot, pa.int32()), pa.array(ids[found]), pa.array(scores[found])],
-                                      ["query", "slot", "vec_id", "score"])
-
-
-def _through_shards(same_label: bool, k: int):
-    """Packs each shard's vectors as they come, then takes the queries that follow them through the tree."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, waiting, tree = None, [], None
-        for batch in batches:
-            place = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("shard", "part", "asked")])
-            cuts = [0, *np.flatnonzero((np.diff(place) != 0).any(axis=0)) + 1, batch.num_rows]
-            for begin, end in zip(cuts, cuts[1:]):
-                if begin == end:
-                    continue
-                if shard != (now := tuple(place[:2, begin])):
-                    shard, waiting, tree = now, [], None
-                rows = batch.slice(begin, end - begin)
-                if not place[2, begin]:
-                    waiting.append(rows.select(["vec_id", "label", "vector"]))
-                    continue
-                if waiting:
-                    width = max(_longest(w["vector"]) for w in waiting)
-                    column = lambda name: np.concatenate([w[name].to_numpy() for w in waiting])
-                    tree, waiting = pack(column("vec_id"), column("label"), np.concatenate([_matrix(w["vector"], width) for w in waiting])), []
-                for at in range(0, rows.num_rows if tree else 0, BLOCK):
-                    yield _answer(tree, rows.slice(at, BLOCK), same_label, k)
-    return run
-
-
-def _best(vectors: DataFrame, shards: int, queries: DataFrame, same_label: bool, k: int) -> DataFrame:
-    """``query``, ``slot`` (of the score window), ``rank``, ``vec_id`` and ``score`` of the best vectors in each window."""
-    parts = max(1, -(-queries.count() // SLICE))
-    none = [F.lit(None).cast(t).alias(c) for c, t in (("query", "long"), ("low", "array<long>"), ("high", "array<long>"), ("kth", "array<long>"))]
-    copies = vectors.select("shard", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(False).alias("asked"), "vec_id", "label", "vector", *none)
+def _pack(rows: list[pa.RecordBatch]) -> Tree:
+    return pack(*(shards.joined(rows, name) for name in ("vec_id", "label", "vector")))
+
 
-    def searched(asked: DataFrame) -> DataFrame:
-        rows = copies.unionByName(asked.select("shard", F.pmod("query", F.lit(parts)).cast("int").alias("part"), F.lit(True).alias("asked"),
-                                               "vec_id", "label", "vector", "query", "low", "high", "kth"))
-        rows = rows.repartition("shard", "part").sortWithinPartitions("shard", "part", "asked")
-        return stored(rows.mapInArrow(_through_shards(same_label, k), _FOUND), "found-vectors")
+def _answer(same_label: bool, k: int):
+    def answer(tree: Tree, rows: pa.RecordBatch) -> pa.RecordBatch:
+        slots = shards.longest(rows["low"])
+        window = lambda name, fill: shards.matrix(rows[name], slots, fill, np.int64)
+        asked = Queries(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), shards.matrix(rows["vector"], tree.vectors.shape[1]),
+                        window("low", MOST), window("high", LEAST), window("kth", LEAST))
+        scores, ids = search(tree, asked, same_label, k)
+        query, slot, _ = found = np.nonzero(scores > LEAST)
+        columns = [rows["query"].take(pa.array(query)), pa.array(slot, pa.int32()), pa.array(ids[found]), pa.array(scores[found])]
+        return pa.RecordBatch.from_arrays(columns, ["query", "slot", "vec_id", "score"])
+    return answer
 
+
+def _best(vectors: DataFrame, count: int, queries: DataFrame, same_label: bool, k: int) -> DataFrame:
+    """``query``, ``slot`` (of the score window), ``rank``, ``vec_id`` and ``score`` of the best vectors in each window."""
+    slices = shards.slices(queries)
+    searched = lambda asked: shards.search(vectors, asked, slices, _pack, _answer(same_label, k), _FOUND)
     found = searched(queries.withColumn("kth", F.transform("low", lambda x: F.lit(LEAST))))
-    if shards > 1:
+    if count > 1:
         full = found.groupBy("query", "slot").agg(F.count("*").alias("n"), F.min("score").alias("score")).where(F.col("n") == k)
         kth = full.groupBy("query").agg(F.map_from_entries(F.collect_list(F.struct("slot", "score"))).alias("known"))
         others = queries.join(kth, "query", "left").withColumn(
-            "kth", F.transform("low", lambda x, i: F.coalesce(F.try_element_at("known", i), F.lit(LEAST))))
+            "kth", F.transform("low", lambda x, i: F.coalesce(F.try_element_at("known", i), F.lit(LEAST)))).drop("known")
         home = F.col("shard")
-        others = others.withColumn("shard", F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != home)))
+        others = others.withColumn("shard", F.explode(F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda s: s != home)))
         found = found.unionByName(searched(others))
     order = Window.partitionBy("query", "slot").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -236,16 +192,16 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     first = F.try_element_at("vector", F.lit(1))
     slabs = usable.repartitionByRange(max(1, -(-usable.count() // SHARD)), first, "vec_id")
     usable = stored(slabs.withColumn("shard", F.spark_partition_id()), "vector-shards")
-    shards = (usable.agg(F.max("shard")).first()[0] or 0) + 1
+    count = (usable.agg(F.max("shard")).first()[0] or 0) + 1
     asked = anchors.where(whole).select(*fields).distinct()
     home = usable.groupBy("vec_id").agg(F.min("shard").alias("shard"))
     asked = stored(asked.join(home, "vec_id", "left").fillna(0, "shard").withColumn("query", F.monotonically_increasing_id()), "anchors")
     everything = asked.withColumns({"low": F.array(F.lit(LEAST)), "high": F.array(F.lit(MOST))})
-    found = stored(_best(usable, shards, everything, True, positives)
+    found = stored(_best(usable, count, everything, True, positives)
                    .select("query", (F.col("rank") - 1).alias("slot"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
     windows = found.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("slot", "positive_score"))).alias("scores")).select(
         "query", F.transform("scores", lambda s: -_floor_share(-s["positive_score"], window[0])).alias("low"),
         F.transform("scores", lambda s: _floor_share(s["positive_score"], window[1])).alias("high"))
-    wrong = _best(usable, shards, asked.join(windows, "query"), False, negatives)
+    wrong = _best(usable, count, asked.join(windows, "query"), False, negatives)
     return wrong.join(found, ["query", "slot"]).join(asked.select("query", F.col("vec_id").alias("anchor_id")), "query").select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

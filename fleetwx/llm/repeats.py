@@ -142,15 +142,16 @@ def repeated_windows(docs: DataFrame, window: int = 50, phrase: int = PHRASE) ->
     owners = sketch.join(firsts, "digest")
     copies = owners.where(f"doc_id > first_id AND n_words >= {int(window)}")
     held = owners.where("doc_id = first_id").select("doc_id", "digest", F.explode("phrases").alias("phrase"))
-    recurring = held.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    hits = (held.join(recurring.select("phrase"), "phrase", "left_semi")
+    # Written first, so that both sides of the joins below are plain shuffles, of which Spark splits the parts of a hot phrase.
+    recurring = stored(held.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("phrase"), "recurring")
+    hits = (held.join(recurring, "phrase", "left_semi")
             .groupBy("doc_id", "digest").agg(F.collect_set("phrase").alias("phrases")))
     suspects = stored(
         texts.join(hits, ["doc_id", "digest"]).withColumn("row", F.monotonically_increasing_id()), "suspects")
     windows = stored(
         suspects.mapInArrow(_windows(window, phrase), "window long, doc_id long, row long, start int"), "windows")
-    earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                .where("first_id < last_id"))
+    earliest = stored(windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                      .where("first_id < last_id").drop("last_id"), "repeated-windows")
     starts = (windows.join(earliest, "window").where("doc_id > first_id")
               .groupBy("row").agg(F.collect_set("start").alias("starts")))
     partly = suspects.select("doc_id", "digest", "row").join(starts, "row")

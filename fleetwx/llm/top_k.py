@@ -1,6 +1,6 @@
 """Exact search for the vectors with the largest inner products, by ball trees.
 
-Vectors are dealt over shards, and each shard builds a ball tree.  A block of
+Vectors are dealt over shards, and each shard builds its ball tree once.  A block of
 queries goes through the tree best node first: a node's centre and radius bound the
 inner product of any vector in it, and queries whose k-th score so far exceeds the
 bound skip the node.  The first shard is searched before the others, and its k-th
@@ -18,14 +18,14 @@ import heapq
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwx.llm import shards
 from fleetwx.llm.tables import stored
 
 SHARD = 16_384
-BLOCK = 4_096
 LEAF = 128
 NONE = -(2**63)
 
@@ -65,12 +65,23 @@ def _products(a: np.ndarray, b: np.ndarray, exact: bool) -> np.ndarray:
     return (a @ b.T).astype(np.int64) if exact else a.astype(np.int64) @ b.astype(np.int64).T
 
 
-def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray,
-           k: int) -> tuple[np.ndarray, np.ndarray]:
+class Index(NamedTuple):
+    vectors: np.ndarray
+    ids: np.ndarray
+    order: np.ndarray
+    balls: list[Ball]
+    longest: float
+
+
+def index(ids: np.ndarray, vectors: np.ndarray) -> Index:
+    return Index(vectors, ids, *build(vectors), float(np.linalg.norm(vectors, axis=1).max(initial=0)))
+
+
+def search(tree: Index, queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of the ``k`` best vectors for each query, of those that score at least ``least``."""
+    vectors, ids, order, balls, longest = tree
     norms = np.linalg.norm(queries, axis=1)
-    exact = float(norms.max(initial=0)) * float(np.linalg.norm(vectors, axis=1).max(initial=0)) < 2**52
-    order, balls = build(vectors)
+    exact = float(norms.max(initial=0)) * longest < 2**52
     best, names = np.full((len(queries), k), NONE), np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def bounds(ball: Ball, who: np.ndarray) -> np.ndarray:
@@ -102,26 +113,18 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     return best, names
 
 
-def _matrix(rows: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(rows), width))
-    for k, row in enumerate(rows):
-        out[k, : len(row)] = row
-    return out
+def _answer(k: int):
+    def answer(tree: Index, rows: pa.RecordBatch) -> pa.RecordBatch:
+        queries = shards.matrix(rows["vector"], tree.vectors.shape[1])
+        scores, ids = search(tree, queries, rows["vec_id"].to_numpy(), rows["least"].to_numpy(), k)
+        who, _ = found = np.nonzero(scores > NONE)
+        own = [rows[c].take(pa.array(who)) for c in ("query", "vec_id")]
+        return pa.RecordBatch.from_arrays([*own, pa.array(ids[found]), pa.array(scores[found])], ["query", "query_id", "vec_id", "score"])
+    return answer
 
 
-def _search(k: int):
-    def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "query": []})
-        if not len(queries) or not len(vectors):
-            return empty
-        width = max(queries["vector"].map(len).max(), vectors["vector"].map(len).max())
-        scores, ids = search(_matrix(vectors["vector"], width), vectors["vec_id"].to_numpy(), _matrix(queries["vector"], width),
-                             queries["query_id"].to_numpy(), queries["least"].to_numpy(), k)
-        found = scores > NONE
-        who = np.nonzero(found)[0]
-        return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[who], "vec_id": ids[found], "score": scores[found],
-                             "query": queries["query"].to_numpy()[who]})
-    return run
+def _pack(rows: list[pa.RecordBatch]) -> Index:
+    return index(shards.joined(rows, "vec_id"), shards.joined(rows, "vector"))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -129,27 +132,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables hold ``vec_id`` and ``vector``, an array of whole numbers.
     """
-    vectors = stored(vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
-                     .select("vec_id", F.col("vector").cast("array<double>").alias("vector")), "vectors")
-    queries = (queries.where("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)").distinct()
-               .select(F.col("vec_id").alias("query_id"), F.col("vector").cast("array<double>").alias("vector")))
-    queries = stored(queries, "queries").withColumn("query", F.monotonically_increasing_id())
-    shards = max(1, -(-vectors.count() // SHARD))
-    blocks = max(1, -(-queries.count() // BLOCK))
-    vectors = (vectors.withColumn("shard", F.monotonically_increasing_id() % shards)
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    queries = queries.withColumn("block", (F.col("query") % blocks).cast("int"))
-    result = "query_id long, vec_id long, score long, query long"
-
-    def searched(asked: DataFrame, where: str) -> DataFrame:
-        return asked.groupBy("shard", "block").cogroup(vectors.where(where).groupBy("shard", "block")).applyInPandas(_search(k), result)
-
-    first = stored(searched(queries.withColumns({"shard": F.lit(0).cast("long"), "least": F.lit(NONE)}), "shard = 0"), "first-shard")
-    found = first
-    if shards > 1:
-        least = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
-        others = queries.join(least, "query", "left").fillna(NONE, "least").withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(shards - 1).cast("long"))))
-        found = first.unionByName(searched(others, "shard > 0"))
+    whole = "vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
+    fields = [F.col("vec_id").cast("long"), F.col("vector").cast("array<double>").alias("vector")]
+    vectors = stored(vectors.where(whole).select(*fields), "vectors")
+    queries = stored(queries.where(whole).select(*fields).distinct(), "queries").withColumn("query", F.monotonically_increasing_id())
+    count = max(1, -(-vectors.count() // SHARD))
+    vectors = vectors.withColumn("shard", F.monotonically_increasing_id() % count)
+    slices = shards.slices(queries)
+    searched = lambda asked: shards.search(vectors, asked, slices, _pack, _answer(k), "query long, query_id long, vec_id long, score long")
+    found = searched(queries.withColumns({"shard": F.lit(0).cast("long"), "least": F.lit(NONE)}))
+    if count > 1:
+        least = found.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
+        others = queries.join(least, "query", "left").fillna(NONE, "least")
+        found = found.unionByName(searched(others.withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count - 1).cast("long"))))))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

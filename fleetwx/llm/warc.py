@@ -32,7 +32,7 @@ from fleetwx.llm.tables import stored
 from fleetwx.session import run_folder
 
 ARCHIVE_BYTES = 256 << 20
-_READ = 1 << 20
+_READ = 1 << 16  # bytes; what a record leaves of them is copied
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 

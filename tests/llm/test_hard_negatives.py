@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fleetwx.llm import hard_negatives as hn
+from fleetwx.llm import shards
 
 
 def product(a, b):
@@ -27,8 +28,8 @@ def frame(spark, rows):
 
 @pytest.mark.parametrize("slice_", [7, 1_000_000])
 def test_matches_direct_search(spark, monkeypatch, slice_):
-    for name, value in (("SHARD", 300), ("LEAF", 8), ("FANOUT", 3), ("BLOCK", 9), ("SLICE", slice_)):
-        monkeypatch.setattr(hn, name, value)
+    for module, name, value in ((hn, "SHARD", 300), (hn, "LEAF", 8), (hn, "FANOUT", 3), (shards, "BLOCK", 9), (shards, "SLICE", slice_)):
+        monkeypatch.setattr(module, name, value)
     rng = np.random.default_rng(6)
     points = np.concatenate([rng.integers(-100, 200, (600, 5)), np.tile(rng.integers(50, 200, 5), (300, 1)), np.zeros((20, 5), int)])
     rows = [(int(i), int(rng.integers(4)), [int(v) for v in p]) for i, p in enumerate(points)] + [(2000, 1, [9, 2]), (2050, 1, [])]

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from fleetwx.llm import shards
 from fleetwx.llm import top_k as tk
 
 
@@ -17,7 +18,7 @@ def direct(rows, queries, k):
 
 def test_matches_direct_search(spark, monkeypatch):
     monkeypatch.setattr(tk, "SHARD", 300)
-    monkeypatch.setattr(tk, "BLOCK", 7)
+    monkeypatch.setattr(shards, "BLOCK", 7)
     monkeypatch.setattr(tk, "LEAF", 16)
     rng = np.random.default_rng(6)
     points = np.concatenate([rng.integers(-200, 200, (700, 6)), np.tile(rng.integers(-200, 200, 6), (300, 1)), np.zeros((20, 6), int)])
@@ -42,5 +43,5 @@ def test_odd_vectors(spark):
 
 def test_large_numbers_stay_exact():
     vectors = np.array([[2.0**30, 1], [2.0**30, 3], [5, 5]])
-    scores, ids = tk.search(vectors, np.array([1, 2, 3]), vectors[:1], np.array([9]), np.array([tk.NONE]), 2)
+    scores, ids = tk.search(tk.index(np.array([1, 2, 3]), vectors), vectors[:1], np.array([9]), np.array([tk.NONE]), 2)
     assert scores.tolist() == [[2**60 + 3, 2**60 + 1]] and ids.tolist() == [[2, 1]]
