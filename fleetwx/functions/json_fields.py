@@ -10,21 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Follows a text inside an array, to tell where the text's first value ends.
-_END = "end of the text"
-
-
 def parse(text: Column) -> Column:
     """JSON text to a variant; null when the text is not exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows, so the
     text is parsed as the first of two array elements: any text after its value
-    moves, hides or breaks the second one.
+    moves, hides or breaks the second one.  The second is a hash of the text, which
+    the text itself can't hold.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    end = F.hex(F.xxhash64(text))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
 
     def first(v: Column) -> Column:
-        alone = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        alone = (F.try_variant_get(v, "$[1]", "string") == end) & F.try_variant_get(v, "$[2]", "variant").isNull()
         return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
 
     return F.element_at(F.transform(F.array(both), first), 1)  # the lambda keeps the parse to one

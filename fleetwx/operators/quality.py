@@ -305,19 +305,19 @@ def quality_status_latest(results: DataFrame) -> DataFrame:
     """Per check: latest result, consecutive latest failures, runs and failed runs.
 
     Two aggregates instead of a window, so no check's history is ever sorted
-    in one task: first the position of the last 'pass', then the number of
-    rows after it.
+    in one task: first the position of the last row that is no failure, then the
+    number of rows after it.
     """
     order = F.struct(F.col("checked_at"), F.col("id"))
     per_check = results.groupBy("check_name").agg(
         F.max_by(F.struct("status", "failed_count", "checked_at"), order).alias("_last"),
-        F.max(F.when(F.col("status") == "pass", order)).alias("_last_pass"),
+        F.max(F.when(~F.col("status").eqNullSafe("fail"), order)).alias("_last_sound"),
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("status") == "fail").alias("failed_runs"),
     )
     streak = (
-        results.join(per_check.select("check_name", "_last_pass"), "check_name")
-        .where(F.col("_last_pass").isNull() | (order > F.col("_last_pass")))
+        results.join(per_check.select("check_name", "_last_sound"), "check_name")
+        .where(F.col("_last_sound").isNull() | (order > F.col("_last_sound")))
         .groupBy("check_name")
         .agg(F.count_if(F.col("status") == "fail").alias("fail_streak"))
     )

@@ -46,13 +46,18 @@ def _merge(wh: Warehouse, schema):
                 "weather_date": F.to_date("weather_time_local"),
                 "temperature_band": M.temperature_band(F.col("temperature_c")),
             }
-        ).select(*OUTPUT_COLUMNS, "localtime_text")
-        current = wh.read(*TABLE, schema)
-        same_group = (current["location_query"] == updates["location_query"]) & current["localtime_text"].eqNullSafe(
-            updates["localtime_text"]
-        )
-        kept = current.join(updates, same_group, "left_anti")
-        wh.replace(*TABLE, kept.unionByName(updates), schema)
+        ).select(*OUTPUT_COLUMNS, "localtime_text").persist()
+        try:
+            if updates.isEmpty():
+                return
+            current = wh.read(*TABLE, schema)
+            same_group = (current["location_query"] == updates["location_query"]) & current["localtime_text"].eqNullSafe(
+                updates["localtime_text"]
+            )
+            kept = current.join(updates, same_group, "left_anti")
+            wh.replace(*TABLE, kept.unionByName(updates), schema)
+        finally:
+            updates.unpersist()
 
     return apply
 

@@ -99,10 +99,11 @@ def test_fail_streak(spark):
         (3, "a", "raw", "t", "fail", 2, None, t + timedelta(2)), (5, "a", "raw", "t", "fail", 3, None, t + timedelta(3)),
         (4, "a", "raw", "t", "pass", 0, None, t + timedelta(3)),
         (6, "b", "raw", "t", "fail", 1, None, t), (7, "b", "raw", "t", "fail", 4, None, t),
+        (10, "d", "raw", "t", "fail", 1, None, t), (11, "d", "raw", "t", "skipped", 0, None, t + timedelta(1)), (12, "d", "raw", "t", "fail", 1, None, t + timedelta(2)),
         (8, "c", "raw", "t", "fail", 1, None, t), (9, "c", "raw", "t", "pass", 0, None, t + timedelta(1)),
     ]
     df = spark.createDataFrame(rows, schemas.QUALITY_RESULTS)
     got = {r.check_name: (r.latest_status, r.latest_failed_count, r.fail_streak, r.runs, r.failed_runs)
            for r in quality.quality_status_latest(df).collect()}
     # "a" ends pass (id 4) then fail (id 5, same time, larger id): a streak of one.
-    assert got == {"a": ("fail", 3, 1, 5, 3), "b": ("fail", 4, 2, 2, 2), "c": ("pass", 0, 0, 2, 1)}
+    assert got == {"a": ("fail", 3, 1, 5, 3), "b": ("fail", 4, 2, 2, 2), "c": ("pass", 0, 0, 2, 1), "d": ("fail", 1, 1, 3, 2)}

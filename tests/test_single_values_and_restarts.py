@@ -16,7 +16,7 @@ from fleetwx.streaming.weather_ingest import ingest_weather_stream
 from tests.builders import T0, fetches_df, files_df, payload, record, weather_df
 
 # Made up for the test: valid JSON followed by other text.
-TRAILING = ['{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1}]', '{"a": 1}, {"b": 2}', '{"a": 1},', "", "junk", '{"a": ']
+TRAILING = ['{"a":1},"end of the text"]', '{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1}]', '{"a": 1}, {"b": 2}', '{"a": 1},', "", "junk", '{"a": ']
 
 
 def test_only_a_single_value_parses(spark):
