@@ -16,7 +16,7 @@ def _same_group(a: DataFrame, b: DataFrame) -> Column:
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in marts.GROUP])
 
 
-def _changed_days(old_weather: DataFrame, new_weather: DataFrame) -> DataFrame:
+def changed_days(old_weather: DataFrame, new_weather: DataFrame) -> DataFrame:
     """City keys and days of observations that only one of the clean weather models has."""
     keys = [city_key(F.col("city")).alias("_city_key"), F.col("weather_date").alias("_day")]
     gained = new_weather.join(old_weather.select("id"), "id", "left_anti").select(*keys)
@@ -24,6 +24,28 @@ def _changed_days(old_weather: DataFrame, new_weather: DataFrame) -> DataFrame:
     return gained.unionByName(lost).distinct()
 
 
+def groups_in(fleet: DataFrame, days: DataFrame) -> DataFrame:
+    """Groups of vehicles whose city and operating day are among ``days``."""
+    same_day = (city_key(F.col("city")) == F.col("_city_key")) & (F.col("operating_date") == F.col("_day"))
+    return fleet.join(days, same_day, "left_semi").select(*marts.GROUP)
+
+
+def groups_of(fleet: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Groups that the ``vehicles`` are in."""
+    return fleet.join(vehicles.select("vehicle_id"), "vehicle_id", "left_semi").select(*marts.GROUP)
+
+
+def signals_of(groups: DataFrame, fleet: DataFrame, weather: DataFrame) -> DataFrame:
+    """The charging signals of these groups alone."""
+    own = fleet.join(groups, _same_group(fleet, groups), "left_semi")
+    return marts.charging_signals(marts.region_summary(marts.vehicle_fact(joins.join_fleet_weather(staging.stage_fleet(own), weather))))
+
+
+def without(signals: DataFrame, groups: DataFrame) -> DataFrame:
+    """The signals of all other groups."""
+    return signals.join(groups, _same_group(signals, groups), "left_anti")
+
+
 def charging_signal_changes(old_fleet: DataFrame, new_fleet: DataFrame, old_weather: DataFrame, new_weather: DataFrame, touched: DataFrame) -> DataFrame:
     """Groups whose charging signal differs between two states, or that only one state has.
 
@@ -31,18 +53,11 @@ def charging_signal_changes(old_fleet: DataFrame, new_fleet: DataFrame, old_weat
     change in a group that such a vehicle leaves or joins, or whose city has new or replaced
     weather that day, so the models are computed for these groups and no others.
     """
-    days = _changed_days(old_weather, new_weather)
-    in_changed_weather = (city_key(F.col("city")) == F.col("_city_key")) & (F.col("operating_date") == F.col("_day"))
-    groups = reduce(DataFrame.unionByName, [
-        part.select(*marts.GROUP) for fleet in (old_fleet, new_fleet)
-        for part in (fleet.join(touched.select("vehicle_id"), "vehicle_id", "left_semi"), fleet.join(days, in_changed_weather, "left_semi"))]).distinct()
-
-    def signals(fleet: DataFrame, weather: DataFrame, name: str) -> DataFrame:
-        own = fleet.join(groups, _same_group(fleet, groups), "left_semi")
-        fact = marts.vehicle_fact(joins.join_fleet_weather(staging.stage_fleet(own), weather))
-        return marts.charging_signals(marts.region_summary(fact)).select(*marts.GROUP, F.col("charging_planning_signal").alias(name))
-
-    both = signals(old_fleet, old_weather, "old_signal").unionByName(signals(new_fleet, new_weather, "new_signal"), allowMissingColumns=True)
+    days = changed_days(old_weather, new_weather)
+    groups = reduce(DataFrame.unionByName, [part for fleet in (old_fleet, new_fleet) for part in (groups_of(fleet, touched), groups_in(fleet, days))]).distinct()
+    named = lambda signals, name: signals.select(*marts.GROUP, F.col("charging_planning_signal").alias(name))
+    both = named(signals_of(groups, old_fleet, old_weather), "old_signal").unionByName(
+        named(signals_of(groups, new_fleet, new_weather), "new_signal"), allowMissingColumns=True)
     # A state has one signal for each of its groups; grouping takes null keys as equal, as a join would not.
     both = both.groupBy(*marts.GROUP).agg(F.max("old_signal").alias("old_signal"), F.max("new_signal").alias("new_signal"))
     return both.where(~F.col("old_signal").eqNullSafe(F.col("new_signal")))

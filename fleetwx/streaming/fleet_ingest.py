@@ -24,7 +24,8 @@ from fleetwx.streaming.runner import each_batch, file_stream, run_available
 QUARANTINE = ("raw", "fleet_file_quarantine")
 
 
-def _apply(wh: Warehouse, stream_name: str):
+def load_batch(wh: Warehouse, stream_name: str):
+    """What a micro-batch of landed files does to the fleet table."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
         now = datetime.now(timezone.utc)
         parsed = fleet_json.parse_fleet_files(batch).persist()
@@ -50,5 +51,5 @@ def fleet_files_stream(
 ) -> DataFrame:
     """Apply every landed fleet file not yet processed, then return the current fleet snapshot."""
     stream = file_stream(spark, landing_path, FLEET_FILES, files_per_batch)
-    run_available(each_batch(stream, _apply(wh, name)), checkpoint, name)
+    run_available(each_batch(stream, load_batch(wh, name)), checkpoint, name)
     return wh.read(*FLEET, FLEET_VEHICLES)

@@ -27,7 +27,8 @@ QUARANTINE = ("raw", "weather_fetch_quarantine")
 REJECTIONS = ("raw", "weather_fetch_rejections")
 
 
-def _apply(wh: Warehouse, stream_name: str):
+def load_batch(wh: Warehouse, stream_name: str):
+    """What a micro-batch of landed responses does to the raw store."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
         classified = landing.classify_fetches(batch).persist()
         accepted = ingest.hashed_accepted_fetches(batch, classified).persist()
@@ -69,7 +70,7 @@ def ingest_weather_stream(
     """
     before = {table: set(wh.keyed_segments(*table)) for table in (REJECTIONS, QUARANTINE)}
     stream = file_stream(spark, landing_path, WEATHER_FETCHES, files_per_batch)
-    run_available(each_batch(stream, _apply(wh, name)), checkpoint, name)
+    run_available(each_batch(stream, load_batch(wh, name)), checkpoint, name)
 
     def added(table: tuple[str, str], schema: StructType) -> int:
         paths = [path for key, path in wh.keyed_segments(*table).items() if key not in before[table]]

@@ -5,10 +5,10 @@ import os
 from datetime import date, datetime, timedelta, timezone
 
 from fleetwx import schemas
-from fleetwx.plans import backfill, pipeline
+from fleetwx.plans import backfill
 from fleetwx.sources import http, landing
 from fleetwx.sources.warehouse import Warehouse
-from tests.builders import fetches_df, files_df, fleet_df, payload, record, vehicle, weather_df
+from tests.builders import fetches_df, files_df, fleet_df, payload, record, vehicle
 
 
 def test_fetch_once_per_clean_query(spark):
