@@ -149,8 +149,8 @@ def upsert_fleet(snapshot: DataFrame, records: DataFrame, now: datetime | None =
 def traced_fleet(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """As ``upsert_fleet`` without payloads, with the file and position of the record that last set each vehicle.
 
-    ``file_id`` and ``position`` are null for vehicles that no record sets.  Other columns
-    of ``records`` named in ``recovered`` come along if they are there.
+    ``file_id`` and ``position`` are null for vehicles that no record sets.  ``recovered``
+    comes along if ``records`` have it.
     """
     order = F.struct(*[F.col(c) for c in FLEET_ORDER])
     source = [c for c in ("file_id", "position", "recovered") if c in records.columns]

@@ -74,7 +74,7 @@ def test_weather_stream_equals_batch_and_restarts_cleanly(spark, scratch_dir):
     assert len(ids) == len(set(ids)) == 4 and min(i for i in ids if i != 100) > 100
 
     # A micro-batch applied again (as after a failure before its commit) adds nothing.
-    weather_ingest._apply(stream_wh, "weather_ingest")(batches[2], 2)
+    weather_ingest.load_batch(stream_wh, "weather_ingest")(batches[2], 2)
     assert stream_wh.read("raw", "weather_api_responses", schemas.WEATHER_STORE).count() == 4
 
 
@@ -108,7 +108,7 @@ def test_fleet_stream_equals_batch(spark, scratch_dir):
 
     assert fixed(streamed) == fixed(batch)
     assert {r.vehicle_id for r in streamed.collect()} == {"v0", "v1", "v2"}  # file 3 is rejected whole
-    assert stream_wh.versions("raw", "ev_fleet_records") == 2 + len(files)  # empty table, seed, one per file
+    assert stream_wh.versions("raw", "ev_fleet_records") == 2 + len(files) - 1  # empty table, seed, one per accepted file
 
 
 def _weather_rows(spark):
