@@ -60,9 +60,8 @@ def fingerprint(text: Column) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Each kept run as its position and its hash in hexadecimal digits."""
-    run = lambda v: F.concat_ws(":", F.lit(PLACES) - v.bitwiseAND(PLACES), F.lower(F.hex(F.shiftrightunsigned(v, 24))))
-    return F.array_join(F.transform(fingerprint, run), " ")
+    """The numbers of the kept runs, each with its hash and position."""
+    return F.array_join(fingerprint.cast("array<string>"), " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
