@@ -18,7 +18,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -28,7 +27,7 @@ from fleetwx.llm import words
 from fleetwx.llm.tables import stored
 
 SHARD = 10_000
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 400_000
 END_OF_TEXT = "<|endoftext|>"  # one token, wherever a text has it
 #: How the vocabulary's own tokenizer splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -146,9 +145,10 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def _pack(capacity: int):
-    def run(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, pieces: pa.Table) -> pa.Table:
         where, offset = best_two_fit(pieces["length"].to_numpy(), capacity)
-        return pieces.drop(columns="shard").assign(sequence_id=(int(key[0]) << 32) + where, offset=offset)
+        pieces = pieces.drop_columns(["shard"]).append_column("sequence_id", pa.array((key[0].as_py() << 32) + where))
+        return pieces.append_column("offset", pa.array(offset))
     return run
 
 
@@ -165,4 +165,4 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 2,
     pieces = stored(texts.mapInArrow(_cut(ranks_file, length, end_id, with_ids), schema), "pieces")
     shards = max(1, round(pieces.count() / SHARD))
     dealt = pieces.withColumn("shard", F.monotonically_increasing_id() % shards)
-    return dealt.groupBy("shard").applyInPandas(_pack(length), f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy("shard").applyInArrow(_pack(length), f"{schema}, sequence_id long, offset long")
