@@ -95,3 +95,22 @@ def test_odd_rows(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert {r.doc_id for r in quality.classify(docs, none, ["doc_id"]).collect() if not r.kept} == {10, 11}
     assert quality.classify(docs.limit(0), good, ["doc_id"]).collect() == []
+
+
+def test_learns_from_all_trusted_documents(spark):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "concat('the w', id) AS text", "'en' AS lang")  # each has a word of its own
+    got = quality.classify(docs, docs.select("doc_id"), ["doc_id"]).selectExpr("perplexity", "pmod(xxhash64(doc_id), 2) = 0 AS learned").toPandas()
+    assert got.learned.sum() > 4500
+    assert got.perplexity[got.learned].max() < got.perplexity[~got.learned].min()
+
+
+def test_values_that_tasks_do_not_hold_count_as_well(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(k, " ".join(f"w{int(x)}" for x in rng.zipf(1.5, 40) if x < 500) or "w1", "en") for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judge = lambda: quality.classify(docs, docs.where("doc_id % 3 > 0"), ["doc_id"], toxic_ids=docs.where("doc_id % 3 = 0").select("doc_id")).orderBy("doc_id").toPandas()
+    whole = judge()
+    monkeypatch.setattr(quality, "HELD", 20)
+    part = judge()
+    for column in ("perplexity", "toxicity", "threshold", "toxicity_threshold"):
+        assert part[column].to_numpy() == pytest.approx(whole[column].to_numpy(), rel=1e-4)
