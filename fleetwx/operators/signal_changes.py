@@ -38,7 +38,7 @@ def groups_of(fleet: DataFrame, vehicles: DataFrame) -> DataFrame:
 def signals_of(groups: DataFrame, fleet: DataFrame, weather: DataFrame) -> DataFrame:
     """The charging signals of these groups alone."""
     own = fleet.join(groups, _same_group(fleet, groups), "left_semi")
-    return marts.charging_signals(marts.region_summary(marts.vehicle_fact(joins.join_fleet_weather(staging.stage_fleet(own), weather))))
+    return marts.charging_signals(marts.region_summary(marts.vehicle_fact(joins.join_fleet_temperatures(staging.stage_fleet(own), weather))))
 
 
 def without(signals: DataFrame, groups: DataFrame) -> DataFrame:
