@@ -31,7 +31,7 @@ class LiveSignals:
     def __init__(self, wh: Warehouse):
         self.wh, self.turn = wh, Lock()
         self.weather, self.fleet = pipeline.refresh_clean_weather(wh), wh.read(*pipeline.FLEET, FLEET_VEHICLES)
-        joined = joins.join_fleet_weather(staging.stage_fleet(self.fleet), self.weather)
+        joined = joins.join_fleet_temperatures(staging.stage_fleet(self.fleet), self.weather)
         self._publish(marts.charging_signals(marts.region_summary(marts.vehicle_fact(joined))))
 
     def _publish(self, signals: DataFrame) -> None:
