@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from threading import Lock
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwx.operators import marts, signal_changes, staging
@@ -70,6 +71,12 @@ def live_charging_signals(
         each_batch(file_stream(spark, path, schema, files_per_batch), live.after(load))
         .option("checkpointLocation", f"{checkpoint}/{name}").queryName(f"live_{name}").trigger(availableNow=True).start()
         for name, (path, schema, load) in loads.items()]
-    for query in queries:
-        query.awaitTermination()
+    failures = []
+    for query in queries:  # both end before a failure is raised, so that a restart finds neither running
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            failures.append(failure)
+    if failures:
+        raise failures[0]
     return live.signals
