@@ -32,9 +32,11 @@ def load_batch(wh: Warehouse, stream_name: str):
         try:
             wh.put_segment(*QUARANTINE, f"{stream_name}-{epoch_id:09d}", fleet_json.rejection_report(parsed))
             records = fleet_json.explode_records(parsed, accepted_only=True).drop("accepted", "valid")
-            if not records.isEmpty():  # files that were all rejected leave the fleet as it is
+            found = records.count()
+            if found:  # files that were all rejected leave the fleet as it is
                 snapshot = wh.read(*FLEET, FLEET_VEHICLES)
-                wh.replace(*FLEET, ingest.upsert_fleet(snapshot, records, now), FLEET_VEHICLES)
+                few = found <= ingest.MOST_SENT_VEHICLES
+                wh.replace(*FLEET, ingest.upsert_fleet(snapshot, records, now, few), FLEET_VEHICLES)
         finally:
             parsed.unpersist()
 

@@ -9,7 +9,7 @@ from fleetwx.functions.canonical import canonical_text
 from fleetwx.operators import quality, staging
 from fleetwx.plans import pipeline
 from fleetwx.sources.warehouse import Warehouse
-from fleetwx.streaming import weather_ingest
+from fleetwx.streaming import fleet_ingest, weather_ingest
 from fleetwx.streaming.fleet_ingest import fleet_files_stream
 from fleetwx.streaming.quality_counts import quality_checks_stream
 from fleetwx.streaming.stage_weather import OUTPUT_COLUMNS, stage_weather_stream
@@ -111,6 +111,26 @@ def test_fleet_stream_equals_batch(spark, scratch_dir):
     assert stream_wh.versions("raw", "ev_fleet_records") == 2 + len(files) - 1  # empty table, seed, one per accepted file
 
 
+def test_a_batch_of_records_does_not_shuffle_the_fleet(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    wh.replace(*pipeline.FLEET, fleet_df(spark, [vehicle("v0"), vehicle("v1")]))
+    plans, replace = [], wh.replace
+
+    def noted(layer, name, df, schema=None):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return replace(layer, name, df, schema)
+
+    monkeypatch.setattr(wh, "replace", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fleet_ingest.load_batch(wh, "s")(files_df(spark, [(1, "a", T0, json.dumps([record("v1", city="New"), record("v2")]))]), 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert {r.vehicle_id: r.city for r in wh.read(*pipeline.FLEET, schemas.FLEET_VEHICLES).collect()} == {"v0": "Marlow", "v1": "New", "v2": "Marlow"}
+
+
 def _weather_rows(spark):
     rows = []
     for i in range(1, 41):
