@@ -45,5 +45,8 @@ def test_facts_name_their_landed_record_and_response(spark, scratch_dir):
     }
     for name, df in tables.items():
         df.write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
-    got = {r.vehicle_id: tuple(r)[3:] for r in jobs.trace_vehicle_facts(spark, scratch_dir).collect()}
+    traced = jobs.trace_vehicle_facts(spark, scratch_dir)
+    plan = traced._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Join")  # no join moves the rows of vehicles and observations again
+    got = {r.vehicle_id: tuple(r)[3:] for r in traced.collect()}
     assert got == {"v1": (1, 1, None, 3), "v2": (None, None, None, 3), "v3": (None, None, None, None)}
