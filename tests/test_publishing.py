@@ -44,6 +44,16 @@ def test_names_move_to_new_versions_and_outlive_a_failed_run(spark, scratch_dir,
     assert {r.vehicle_id for r in later().table("analytics.fct_ev_environmental_performance").collect()} == {"v2", "v3"}
 
 
+def test_the_joined_view_and_the_fact_share_their_files(spark, scratch_dir):
+    wh = stored(spark, scratch_dir, [(1, "a", payload(), T0), (2, "b", payload(temperature=-3), T0)], [vehicle("v1"), vehicle("v2", "Nowhere")])
+    models = publish.publish_models(wh)
+    joined, fact = spark.table("clean.int_ev_weather_joined"), spark.table("analytics.fct_ev_environmental_performance")
+    assert (tuple(joined.columns), tuple(fact.columns)) == (schemas.JOINED_COLUMNS, schemas.FACT_COLUMNS)
+    assert set(joined.inputFiles()) == set(fact.inputFiles()) and joined.count() == fact.count() == 3
+    from_fact = publish.marts.region_summary(fact).collect()
+    assert sorted(map(str, models.summary.collect())) == sorted(map(str, from_fact))
+
+
 def test_a_second_call_replaces_the_published_fact(spark, sf0001):
     first = jobs.vehicle_fact(spark, sf0001)
     second = jobs.vehicle_fact(spark, sf0001)
