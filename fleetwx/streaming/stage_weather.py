@@ -4,9 +4,8 @@ A streaming aggregation keeps, per location query and local-time text, the
 row with the greatest (fetched_at, id).  It has no watermark, so a fetch that
 arrives days late still replaces an older observation; the state grows with
 the number of observation groups, not with the number of rows.  Each
-micro-batch's changed groups are merged into the published model, replacing
-the earlier row of the same group, and the merged model is published as a new
-version.
+micro-batch appends its changed groups to a log, and readers take the newest row of
+each group.  So a micro-batch costs what it changes, however large the model is.
 """
 
 from __future__ import annotations
@@ -20,48 +19,42 @@ from fleetwx.schemas import WEATHER_RESPONSES
 from fleetwx.sources.warehouse import Warehouse
 from fleetwx.streaming.runner import each_batch, file_stream, run_available
 
-TABLE = ("clean", "stg_weather_data_stream")
+CHANGES = ("clean", "stg_weather_data_stream_changes")
+TABLE = ("clean", "stg_weather_data_stream")  # whole models that earlier releases wrote; the log goes on from the last one
 OUTPUT_COLUMNS = (
     "id", "location_query", "city", "weather_time_local", "weather_date", "temperature_c", "temperature_band",
     "fetched_at",
 )
 _KEPT = ("id", "city", "weather_time_local", "temperature_c", "fetched_at")
-_SCHEMA = (
-    "id bigint, location_query string, city string, weather_time_local timestamp_ntz, weather_date date, "
-    "temperature_c decimal(18,6), temperature_band string, fetched_at timestamp, localtime_text string"
+_CHANGED = (
+    "location_query string, localtime_text string, id bigint, city string, weather_time_local timestamp_ntz, "
+    "temperature_c decimal(18,6), fetched_at timestamp"
 )
 
 
-def _latest_per_group(raw: DataFrame) -> DataFrame:
-    typed = staging.parse_weather_with_local_text(raw)
+def _newest(typed: DataFrame) -> DataFrame:
     return typed.groupBy("location_query", "localtime_text").agg(
         F.max_by(F.struct(*[F.col(c) for c in _KEPT]), F.struct("fetched_at", "id")).alias("_row")
     )
 
 
-def _merge(wh: Warehouse, schema):
+def _append(wh: Warehouse):
+    """What a micro-batch adds to the log; one that is applied again adds the same rows, of which readers take one."""
     def apply(changed: DataFrame, epoch_id: int) -> None:
-        updates = changed.select("location_query", "localtime_text", "_row.*").withColumns(
-            {
-                "weather_date": F.to_date("weather_time_local"),
-                "temperature_band": M.temperature_band(F.col("temperature_c")),
-            }
-        ).select(*OUTPUT_COLUMNS, "localtime_text").persist()
-        try:
-            if updates.isEmpty():
-                return
-            current = wh.read(*TABLE, schema)
-            same_group = (current["location_query"] == updates["location_query"]) & current["localtime_text"].eqNullSafe(
-                updates["localtime_text"]
-            )
-            kept = current.join(updates, same_group, "left_anti")
-            wh.replace(*TABLE, kept.unionByName(updates), schema)
-        finally:
-            updates.unpersist()
+        wh.append(*CHANGES, changed.select("location_query", "localtime_text", "_row.*"))
 
     return apply
 
 
+def read_model(wh: Warehouse) -> DataFrame:
+    """The clean model as of the last micro-batch: the newest row of each group."""
+    schema = wh.spark.createDataFrame([], _CHANGED).schema
+    rows = wh.read(*CHANGES, schema).unionByName(wh.read(*TABLE, schema))
+    return _newest(rows).select("location_query", "_row.*").withColumns(
+        {"weather_date": F.to_date("weather_time_local"), "temperature_band": M.temperature_band(F.col("temperature_c"))}
+    ).select(*OUTPUT_COLUMNS)
+
+
 def stage_weather_stream(
     spark: SparkSession,
     source_path: str,
@@ -71,7 +64,7 @@ def stage_weather_stream(
     name: str = "stage_weather",
 ) -> DataFrame:
     """Fold every raw payload file not yet processed into the clean model; returns the model."""
-    schema = spark.createDataFrame([], _SCHEMA).schema
     raw = file_stream(spark, source_path, WEATHER_RESPONSES, files_per_batch)
-    run_available(each_batch(_latest_per_group(raw), _merge(wh, schema), "update"), checkpoint, name)
-    return wh.read(*TABLE, schema).select(*OUTPUT_COLUMNS)
+    newest = _newest(staging.parse_weather_with_local_text(raw))
+    run_available(each_batch(newest, _append(wh), "update"), checkpoint, name)
+    return read_model(wh)

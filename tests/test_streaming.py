@@ -157,6 +157,21 @@ def test_stage_weather_stream_equals_batch_for_any_arrival_order(spark, scratch_
     assert again.count() == expected.count()
 
 
+def test_a_batch_of_weather_writes_only_its_own_groups(spark, scratch_dir, monkeypatch):
+    rows = _weather_rows(spark)[:40]
+    landing = os.path.join(scratch_dir, "landing")
+    for i in range(0, 40, 10):
+        path = _land(weather_df(spark, rows[i:i + 10]), landing, i)
+    wh, written = Warehouse(spark, os.path.join(scratch_dir, "wh")), []
+    for write in ("append", "replace"):
+        def noted(layer, name, df, *more, write=getattr(wh, write)):
+            written.append(df.count())
+            return write(layer, name, df, *more)
+        monkeypatch.setattr(wh, write, noted)
+    stage_weather_stream(spark, path, wh, os.path.join(scratch_dir, "checkpoint"), files_per_batch=1)
+    assert len(written) >= 4 and max(written) <= 10
+
+
 def test_check_counts_stream_equals_batch(spark, scratch_dir):
     rows = _weather_rows(spark)
     landing = os.path.join(scratch_dir, "landing")
