@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,20 +33,27 @@ def _reject_constant(name: str) -> float:
     raise ValueError(f"{name} is not JSON")
 
 
-def canonical_text(body: str | None) -> str | None:
-    """Canonical JSON text of ``body``; None when it is not valid JSON."""
+def codec() -> tuple[Callable[[str], object], Callable[[object], str]]:
+    """Reads JSON and writes it canonically; making these takes a good part of the time of a small payload."""
+    # What was just decoded has no cycles to check for.
+    return json.JSONDecoder(parse_constant=_reject_constant).decode, json.JSONEncoder(sort_keys=True, check_circular=False).encode
+
+
+def canonical_text(body: str | None, using: tuple | None = None) -> str | None:
+    """Canonical JSON text of ``body``; None when it is not valid JSON.  ``using``: a ``codec()`` for many bodies."""
     if body is None:
         return None
+    decode, encode = using or codec()
     try:
-        value = json.loads(body, parse_constant=_reject_constant)
+        value = decode(body)
     except (ValueError, RecursionError):
         return None
-    return json.dumps(value, sort_keys=True, ensure_ascii=True)
+    return encode(value)
 
 
-def digest(body: str | None) -> str | None:
+def digest(body: str | None, using: tuple | None = None) -> str | None:
     """SHA-256 hex digest of the canonical text; None when ``body`` is not valid JSON."""
-    text = canonical_text(body)
+    text = canonical_text(body, using)
     if text is None:
         return None
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
@@ -53,7 +61,8 @@ def digest(body: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def _digest_batch(bodies: pd.Series) -> pd.Series:
-    return bodies.map(digest, na_action="ignore")
+    using = codec()
+    return bodies.map(lambda body: digest(body, using), na_action="ignore")
 
 
 def payload_hash(body: Column) -> Column:
