@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetwx import session
 from fleetwx.llm import quality, words
 
 
@@ -104,6 +105,16 @@ def test_learns_from_all_trusted_documents(spark):
     assert got.perplexity[got.learned].max() < got.perplexity[~got.learned].min()
 
 
+def test_leaves_no_tables_but_its_scores(spark):
+    folder = os.path.join(session.shared_dir(spark), "fleetwx").removeprefix("file://")
+    tables = lambda: {os.path.join(purpose, run) for purpose in os.listdir(folder) for run in os.listdir(os.path.join(folder, purpose))}
+    docs = spark.createDataFrame([(k, f"the cat and w{k}", "en") for k in range(9)], "doc_id long, text string, lang string")
+    quality.classify(docs, docs.select("doc_id"), ["doc_id"]).count()
+    before = tables()
+    assert quality.classify(docs, docs.select("doc_id"), ["doc_id"], toxic_ids=docs.select("doc_id")).count() == 9
+    assert {os.path.dirname(t) for t in tables() - before} <= {"perplexities", "thresholds", "word-ratios"}
+
+
 def test_values_that_tasks_do_not_hold_count_as_well(spark, monkeypatch):
     rng = np.random.default_rng(5)
     rows = [(k, " ".join(f"w{int(x)}" for x in rng.zipf(1.5, 40) if x < 500) or "w1", "en") for k in range(200)]
